@@ -221,3 +221,29 @@ FROM (SELECT *, lag(hour_start) OVER (PARTITION BY Type, LOCAL, PARAMETRO ORDER
       FROM (SELECT DISTINCT Type, LOCAL, PARAMETRO, hour_start FROM ({ALL_READINGS_SQL}) r) d) s
 WHERE date_diff('hour', prev_hour, hour_start) > 1
 """
+
+
+def approx_active_sensors(readings_all: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Per feed and day, an estimate of the distinct reporting sensors (HyperLogLog++).
+
+    A fixed-size sketch per group, merged map-side: the cost does not grow with
+    the number of distinct sensors.  ``relative_sd`` 1% keeps estimates well
+    inside a 5% error bound.
+    """
+    return readings_all.groupBy("Type", "reading_date").agg(
+        F.approx_count_distinct("LOCAL", rsd=relative_sd).alias("active_sensors")
+    )
+
+
+def approx_percentiles(readings_all: DataFrame, quantiles=(0.5, 0.95, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Per feed, parameter and month, approximate quantiles of the readings.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error about
+    1/accuracy) and returns actual readings, never interpolated values.
+    """
+    q = F.percentile_approx("VALOR", list(quantiles), accuracy)
+    agg = readings_all.groupBy(
+        "Type", "PARAMETRO", F.col("YEAR").alias("year"), F.col("MONTH").alias("month")
+    ).agg(q.alias("_q"))
+    return agg.select("Type", "PARAMETRO", "year", "month",
+                      *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])

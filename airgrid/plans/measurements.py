@@ -42,3 +42,26 @@ def combined_measurements(spark: SparkSession, data_dir: str, out_dir: str | Non
 def measurements_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten measurements by source file, line and parameter."""
     return m.preview(measurements_frame(spark, data_dir))
+
+
+def serving_table_load(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                       mode: str = "append") -> DataFrame:
+    """Shape the measurements into the serving table, append (or overwrite) them,
+    log the rows written and return the table."""
+    import logging
+
+    from airgrid.operators.serving import shape_serving, write_serving
+
+    path = table_dir or new_run_dir(spark, "serving-table")
+    written = write_serving(shape_serving(measurements_frame(spark, data_dir)), path, mode)
+    logging.getLogger("airgrid").info("serving table: %d rows written (%s)", written, mode)
+    return spark.read.parquet(path)
+
+
+SERVING_TABLE_LOAD_SQL = f"""
+SELECT DTM_UTC AS dtm_utc, LOCAL AS name, LATITUDE AS latitude, LONGITUDE AS longitude,
+  PARAMETRO AS parameter_name, UNIDADE AS unit, VALOR AS value, Type AS sensor_type,
+  DTM_UTC AS datetime, CAST(hour(DTM_UTC) AS INTEGER) AS hour, CAST(day(DTM_UTC) AS INTEGER) AS day,
+  CAST(month(DTM_UTC) AS INTEGER) AS month, CAST(year(DTM_UTC) AS INTEGER) AS year,
+  coalesce(isodow(DTM_UTC) >= 6, false) AS is_weekend
+FROM ({m.COMBINED_MEASUREMENTS_SQL}) c"""

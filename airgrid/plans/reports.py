@@ -120,3 +120,13 @@ def sensor_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of hours each sensor reported each parameter, per day."""
     return q.completeness(measurements_frame(spark, data_dir))
+
+
+def approx_daily_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct sensors reporting each day, per feed."""
+    return r.approx_active_sensors(all_readings(spark, data_dir))
+
+
+def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile per parameter and month."""
+    return r.approx_percentiles(all_readings(spark, data_dir))
