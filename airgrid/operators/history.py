@@ -19,11 +19,10 @@ transactions between concurrent writers.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgrid.session import ensure_checkpoint_dir
+from airgrid.session import ensure_checkpoint_dir, path_exists
 
 FULL_OPERATIONS = ("overwrite", "update", "restore")
 LOG_SCHEMA = (
@@ -50,10 +49,9 @@ class VersionedTable:
 
     # ------------------------------------------------------------ metadata
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def history(self) -> DataFrame:
         """One row per version: version, operation, rows_written, rows_total."""
@@ -89,10 +87,9 @@ class VersionedTable:
 
         st = StructType.fromJson(json.loads(schema))
         full = StructType(st.fields + [StructField("_version", LongType())])
-        try:
-            data = self.spark.read.schema(full).parquet(self.data_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], st)
+        data = self.spark.read.schema(full).parquet(self.data_path)
         return data.where(F.col("_version").between(int(entry.base), version)).drop("_version")
 
     def read_latest(self) -> DataFrame:

@@ -9,12 +9,11 @@ same batch twice gives the same table, so replays are harmless.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from airgrid.session import ensure_checkpoint_dir
+from airgrid.session import ensure_checkpoint_dir, path_exists
 
 
 class KeyedTable:
@@ -29,10 +28,9 @@ class KeyedTable:
 
     def _stored(self, schema) -> DataFrame | None:
         full = StructType(list(schema.fields) + [StructField("_bucket", IntegerType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.root)
-        except AnalysisException:
+        if not path_exists(self.spark, self.root):
             return None
+        return self.spark.read.schema(full).parquet(self.root)
 
     def read(self, schema) -> DataFrame:
         stored = self._stored(schema)

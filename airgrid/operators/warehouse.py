@@ -15,13 +15,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airgrid.functions.time import weekend_flag
 from airgrid.operators.ids import assign_dense_ids, max_id
 from airgrid.operators.readings import MEASUREMENT_KEY, keep_first_per_key
-from airgrid.session import ensure_checkpoint_dir
+from airgrid.session import ensure_checkpoint_dir, path_exists
 from airgrid.sources.tables import (
     DATETIME_SCHEMA,
     DISTANCE_SCHEMA,
@@ -87,11 +86,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.table(name)
-        except AnalysisException:
-            return False
-        return True
+        return path_exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from airgrid.operators import feeds as fd
 from airgrid.operators.geo_join import radius_join
 from airgrid.operators.measurements import ROAD_TRAFFIC
 from airgrid.plans.geo import stored_members
-from airgrid.session import new_run_dir
+from airgrid.session import ensure_checkpoint_dir, new_run_dir, path_exists
 from airgrid.sources.snapshots import (
     TOMTOM_LIVE,
     WAZE,
@@ -44,13 +43,9 @@ def land_snapshots(spark: SparkSession, documents: DataFrame, landing_dir: str)
     rows = documents.select(
         "fetched_at", "file_name", "payload", "provider", "kind", F.to_date("fetched_at").alias("fetch_date")
     )
-    try:
+    if path_exists(spark, landing_dir):
         landed = spark.read.schema(LANDING_SCHEMA).parquet(landing_dir).select("file_name", "payload")
         rows = rows.join(landed, ["file_name", "payload"], "left_anti")
-    except AnalysisException:
-        pass
-    from airgrid.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     new = rows.checkpoint(eager=True)
     added = new.count()

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators.keyed import KeyedTable
+from airgrid.session import path_exists
 from airgrid.sources.tables import STREAM_RECORD_SCHEMA
 
 LAKE_COLUMNS = ["record_offset", "batch_no", "id", "label", "value", "event_time"]
@@ -189,10 +189,9 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
     delay = dt.timedelta(minutes=delay_minutes)
 
     def snapshot_before(batch_id: int):
-        try:
-            states = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(state_dir)
-        except AnalysisException:
+        if not path_exists(spark, state_dir):
             return None, None
+        states = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(state_dir)
         last = states.where(F.col("_batch_id") < batch_id).agg(F.max("_batch_id")).first()[0]
         if last is None:
             return None, None

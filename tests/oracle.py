@@ -34,6 +34,7 @@ def _norm(v, places):
 
 
 def bag(rows, places=6):
+    """Rows as a multiset, floats rounded, so order and float noise do not matter."""
     return collections.Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
