@@ -20,9 +20,25 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_iso_timestamp(col: Column | str) -> Column:
-    """Parse ISO 8601 text to a UTC ``timestamp_ntz``; invalid or null text gives null."""
-    text = _c(col)
+# The shapes nearly every feed uses, at fixed positions: date, 'T' or space,
+# hh:mm:ss, then nothing, 'Z' or +hh:mm.
+FIXED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+
+
+def _fixed_shape(text: Column) -> Column:
+    """Parse of the fixed shapes with substrings and Spark's own cast: no regex extraction."""
+    local = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8)).try_cast("timestamp_ntz")
+    zone = F.substring(text, 20, 6)
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(
+        F.length(zone) == 6,
+        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    return local - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0))
+
+
+def _general_shape(text: Column) -> Column:
+    """Parse of any accepted ISO 8601 shape (fractions, no seconds, +hhmm, date only)."""
     date_part = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 1)
     time_part = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 2)
     zone = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 3)
@@ -38,6 +54,16 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     return local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
 
 
+def parse_iso_timestamp(col: Column | str) -> Column:
+    """Parse ISO 8601 text to a UTC ``timestamp_ntz``; invalid or null text gives null.
+
+    The common fixed-width shapes take a cheap path; only other shapes pay
+    for the regular-expression parse (``CASE`` evaluates one branch).
+    """
+    text = _c(col)
+    return F.when(text.rlike(FIXED_ISO_PATTERN), _fixed_shape(text)).otherwise(_general_shape(text))
+
+
 def iso_time_is_invalid(col: Column | str) -> Column:
     """True when the text is present but is not a valid ISO 8601 time."""
     text = _c(col)
@@ -62,5 +88,6 @@ def calendar_parts(ts: Column | str, names=("YEAR", "MONTH", "DAY", "HOUR")) ->
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The time truncated to the hour, kept as ``timestamp_ntz``."""
-    return F.date_trunc("hour", _c(ts)).cast("timestamp_ntz")
+    """The time truncated to the hour, kept as ``timestamp_ntz`` (no time-zone conversion)."""
+    t = _c(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgrid.functions.time import hour_start
+from airgrid.functions.time import calendar_parts, hour_start, weekend_flag
 
 MEASUREMENT_KEY = ["DTM_UTC", "LOCAL", "LATITUDE", "LONGITUDE", "Type", "PARAMETRO", "UNIDADE"]
 
@@ -36,12 +36,28 @@ def keep_first_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> Da
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ["source_file", "line_number", *payload]])
 
 
+def keep_first_value(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per ``keys`` with the ``value`` of the winning row (greatest source_file,
+    then lowest line_number).  The aggregation buffer holds only file, line and value."""
+    won = df.groupBy(*keys).agg(
+        F.max(F.struct(F.col("source_file"), (-F.col("line_number")).alias("_neg_line"), F.col(value))).alias("_w")
+    )
+    return won.select(
+        *keys, F.col(f"_w.{value}").alias(value), F.col("_w.source_file").alias("source_file"),
+        (-F.col("_w._neg_line")).cast("int").alias("line_number"),
+    )
+
+
 def deduplicated_measurements(measurements: DataFrame) -> DataFrame:
-    """Measurements with a time, one per key, null values kept."""
+    """Measurements with a time, one per key, null values kept.
+
+    Calendar columns are functions of the key's time, so they are recomputed
+    after the aggregation instead of being carried through it.
+    """
     timed = measurements.where(F.col("DTM_UTC").isNotNull())
-    return keep_first_per_key(
-        timed, MEASUREMENT_KEY, ["VALOR", "YEAR", "MONTH", "DAY", "HOUR", "is_weekend"]
-    )
+    won = keep_first_value(timed, MEASUREMENT_KEY, "VALOR")
+    return won.select(*MEASUREMENT_KEY, "VALOR", *calendar_parts("DTM_UTC"),
+                      weekend_flag("DTM_UTC").alias("is_weekend"), "source_file", "line_number")
 
 
 def readings(measurements: DataFrame, sensor_type: str | None = None) -> DataFrame:

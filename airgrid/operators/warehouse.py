@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.time import weekend_flag
 from airgrid.operators.ids import assign_dense_ids, max_id
-from airgrid.operators.readings import MEASUREMENT_KEY, keep_first_per_key
+from airgrid.operators.readings import MEASUREMENT_KEY, keep_first_value
 from airgrid.session import ensure_checkpoint_dir, path_exists
 from airgrid.sources.tables import (
     DATETIME_SCHEMA,
@@ -167,7 +167,7 @@ def null_safe_on(left: DataFrame, right: DataFrame, left_cols: list[str], right_
 
 def batch_facts(measurements: DataFrame) -> DataFrame:
     """One measurement per natural key (greatest source_file, then lowest line)."""
-    return keep_first_per_key(measurements, MEASUREMENT_KEY, ["VALOR"])
+    return keep_first_value(measurements, MEASUREMENT_KEY, "VALOR").drop("source_file", "line_number")
 
 
 def resolve_fact_ids(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
