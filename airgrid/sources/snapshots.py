@@ -81,3 +81,14 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("is_valid", T.BooleanType()),
     T.StructField("payload", T.StringType()),
 ])
+
+
+def read_snapshot_files(spark, folder: str) -> DataFrame:
+    """Landed snapshot files under ``folder`` (any depth) as (file_name, payload).
+
+    Each file is one whole JSON document; the name alone is kept, so the
+    result feeds :func:`snapshot_documents` exactly like the snapshot table.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    name = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"([^/]+)$", 1)
+    return files.select(name.alias("file_name"), F.col("value").alias("payload"))

@@ -85,3 +85,20 @@ def test_feed_jobs_match_reference_sql(spark, odd_dir):
     ]:
         missing, extra = compare(job(spark, odd_dir), con, sql)
         assert not missing and not extra, job.__name__
+
+
+def test_snapshot_files_scan_like_the_table(spark, scratch_dir):
+    import os
+
+    from airgrid.sources.snapshots import read_snapshot_files, snapshot_documents
+
+    folder = os.path.join(scratch_dir, "landed", "2024")
+    os.makedirs(folder)
+    for name, text in [("waze_response_1705622707.json", DOC_A), ("tomtom_historic_response_1705622709.json", "{}"),
+                       ("waze_response_1705623300.json", BROKEN)]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    docs = {r.file_name: r for r in snapshot_documents(read_snapshot_files(spark, scratch_dir + "/landed")).collect()}
+    assert docs["waze_response_1705622707.json"].payload == DOC_A
+    assert docs["tomtom_historic_response_1705622709.json"].kind == "historic"
+    assert docs["waze_response_1705623300.json"].is_valid is False
