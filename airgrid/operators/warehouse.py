@@ -185,11 +185,20 @@ def resolve_fact_ids(facts: DataFrame, members: dict[str, DataFrame]) -> DataFra
 
 def build_star(measurements: DataFrame) -> dict[str, DataFrame]:
     """The four star tables from nothing; ids 1..n in natural-key order."""
+    return build_star_from_keyed(batch_facts(measurements))
+
+
+def build_star_from_keyed(keyed: DataFrame) -> dict[str, DataFrame]:
+    """The star from measurements already reduced to one row per natural key.
+
+    Every member occurs in some key, so the dimensions are projections of the
+    keyed rows; a caller can cache this narrow table once for all four outputs.
+    """
     members = {}
     for dim in DIMENSIONS:
-        numbered = assign_dense_ids(MEMBER_BUILDERS[dim.table](measurements), dim.natural_key, dim.id_col)
+        numbered = assign_dense_ids(MEMBER_BUILDERS[dim.table](keyed), dim.natural_key, dim.id_col)
         members[dim.table] = _finish(dim, numbered)
-    members[FACTS] = resolve_fact_ids(batch_facts(measurements), members)
+    members[FACTS] = resolve_fact_ids(keyed, members)
     return members
 
 
@@ -233,19 +242,22 @@ class LoadResult:
         return f"{self.facts_added} facts added"
 
 
-def batch_facts_with_ids(warehouse: Warehouse, measurements: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def batch_facts_with_ids(warehouse: Warehouse, measurements: DataFrame,
+                         keyed: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Batch facts with member ids, and the unseen members per dimension.
 
     The resolved members are materialised, so appending the new members to
     the stored dimensions afterwards cannot change them.
     """
     ensure_checkpoint_dir(warehouse.spark)
+    # Materialised once: members and facts below all read the keyed batch.
+    keyed = batch_facts(measurements).checkpoint(eager=True) if keyed is None else keyed
     members, new = {}, {}
     for dim in DIMENSIONS:
-        batch = MEMBER_BUILDERS[dim.table](measurements)
+        batch = MEMBER_BUILDERS[dim.table](keyed)
         resolved, new[dim.table] = resolve_members(batch, warehouse.table(dim.table), dim)
         members[dim.table] = resolved.checkpoint(eager=True)
-    return resolve_fact_ids(batch_facts(measurements), members), new
+    return resolve_fact_ids(keyed, members), new
 
 
 def load_incremental(warehouse: Warehouse, measurements: DataFrame) -> LoadResult:

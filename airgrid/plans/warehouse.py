@@ -37,11 +37,12 @@ def star_full_build(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     replacing any earlier star; return the fact table."""
     root = warehouse_dir or new_run_dir(spark, "star")
     warehouse = wh.Warehouse(spark, root)
-    measurements = measurements_frame(spark, data_dir).persist()
+    # One row per natural key, cached once: all four tables derive from it.
+    keyed = wh.batch_facts(measurements_frame(spark, data_dir)).persist()
     try:
-        wh.write_star(warehouse, wh.build_star(measurements), csv_dir)
+        wh.write_star(warehouse, wh.build_star_from_keyed(keyed), csv_dir)
     finally:
-        measurements.unpersist()
+        keyed.unpersist()
     return warehouse.table(wh.FACTS)
 
 
@@ -49,11 +50,7 @@ def star_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Load the measurements of ``data_dir`` into the star at ``warehouse_dir``;
     return the facts this run appended."""
     warehouse = wh.Warehouse(spark, warehouse_dir)
-    measurements = measurements_frame(spark, data_dir).persist()
-    try:
-        result = wh.load_incremental(warehouse, measurements)
-    finally:
-        measurements.unpersist()
+    result = wh.load_incremental(warehouse, measurements_frame(spark, data_dir))
     log.info("star load: %s", result.report())
     return result.new_facts
 
