@@ -107,7 +107,8 @@ GROUP BY LOCAL, year(hour_start), month(hour_start)
 def rolling_hourly_mean(readings: DataFrame, parameter: str = "PM10", hours: int = 24) -> DataFrame:
     """Per station and hour: plain mean of the hourly means in the trailing ``hours`` hours."""
     hourly = hourly_means(readings.where(F.col("PARAMETRO") == parameter))
-    secs = F.unix_seconds(F.col("hour_start").cast("timestamp"))
+    # Seconds since 1970 of the wall time itself, independent of the session time zone.
+    secs = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hour_start)")
     w = Window.partitionBy("LOCAL").orderBy(secs).rangeBetween(-(hours - 1) * 3600, 0)
     return hourly.select(
         "LOCAL",

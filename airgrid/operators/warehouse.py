@@ -293,9 +293,13 @@ def stored_conflicts(warehouse: Warehouse, measurements: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- reporting views
 
 def unique_members(dim_table: DataFrame, id_col: str) -> DataFrame:
-    """Dimension rows whose id occurs exactly once."""
-    counted = dim_table.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(id_col)))
-    return counted.where(F.col("_n") == 1).drop("_n")
+    """Dimension rows whose id occurs exactly once.
+
+    Counted with a partial aggregation and kept with a semi-join, so an id
+    repeated on many rows is counted map-side rather than gathered in one task.
+    """
+    once = dim_table.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+    return dim_table.join(once.select(id_col), id_col, "left_semi")
 
 
 def fact_wide_view(location: DataFrame, datetime: DataFrame, parameter: DataFrame, facts: DataFrame) -> DataFrame:

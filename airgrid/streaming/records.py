@@ -45,6 +45,11 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
+def ntz_literal(value: dt.datetime):
+    """A wall-time literal as ``timestamp_ntz``, whatever the session or machine time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (
         df.withColumn("_batch_id", F.lit(batch_id).cast("long"))
@@ -201,7 +206,7 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
     def process(batch: DataFrame, batch_id: int) -> None:
         snap, prev_max = snapshot_before(batch_id)
         batch_max = batch.agg(F.max("event_time")).first()[0]
-        kept = batch if prev_max is None else batch.where(F.col("event_time") >= F.lit(prev_max - delay))
+        kept = batch if prev_max is None else batch.where(F.col("event_time") >= ntz_literal(prev_max - delay))
         fresh = kept.groupBy(F.window("event_time", f"{window_minutes} minutes").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("records"), F.sum("value").alias("value_sum")
         )
@@ -220,7 +225,7 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
             closed = open_windows.where(F.lit(False))
             still_open = open_windows
         else:
-            closes = (F.col("window_start") + F.lit(width)) <= F.lit(new_max - delay)
+            closes = (F.col("window_start") + F.lit(width)) <= ntz_literal(new_max - delay)
             closed = open_windows.where(closes)
             still_open = open_windows.where(~closes)
         _write_batch_partition(
@@ -229,7 +234,8 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
             batch_id, out_dir,
         )
         marker = spark.createDataFrame([(None, None, None)], "window_start timestamp_ntz, records bigint, value_sum bigint")
-        state = still_open.unionByName(marker).withColumn("max_event_time", F.lit(new_max).cast("timestamp_ntz"))
+        max_time = ntz_literal(new_max) if new_max is not None else F.lit(None).cast("timestamp_ntz")
+        state = still_open.unionByName(marker).withColumn("max_event_time", max_time)
         _write_batch_partition(state, batch_id, state_dir)
 
     stream = record_stream(spark, source_dir).select("event_time", "value")
