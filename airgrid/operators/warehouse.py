@@ -431,6 +431,20 @@ FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}
 {" ".join(joins)}"""
 
 
+def dimension_sql(measurements_sql: str, table: str) -> str:
+    """One dimension of a full build: members numbered in natural-key order."""
+    dim = next(d for d in DIMENSIONS if d.table == table)
+    numbered = (f"SELECT *, row_number() OVER (ORDER BY {_order(dim.natural_key)}) AS {dim.id_col} "
+                f"FROM ({_members_sql(measurements_sql)[table]}) x")
+    cols = [f.name for f in SCHEMAS[table].fields]
+    if table == DATETIME:
+        return (f"SELECT datetime_id, datetime, CAST(hour(datetime) AS INTEGER) AS hour, "
+                f"CAST(day(datetime) AS INTEGER) AS day, CAST(month(datetime) AS INTEGER) AS month, "
+                f"CAST(year(datetime) AS INTEGER) AS year, coalesce(isodow(datetime) >= 6, false) AS is_weekend "
+                f"FROM ({numbered}) n")
+    return f"SELECT {', '.join(cols)} FROM ({numbered}) n"
+
+
 def star_full_build_sql(measurements_sql: str) -> str:
     members = _members_sql(measurements_sql)
     numbered = {
