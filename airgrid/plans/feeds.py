@@ -273,3 +273,13 @@ FROM (SELECT * FROM star_location WHERE sensor_type = 'ROAD TRAFFIC' AND latitud
 LEFT JOIN (SELECT * FROM ({_DUCK_FIRST}) f WHERE rn = 1 AND location_x IS NOT NULL AND location_y IS NOT NULL) a
   ON {_duck_hav('c.latitude', 'c.longitude', 'a.location_y', 'a.location_x')} <= 0.5
 GROUP BY c.location_id, c.name"""
+
+
+def json_document_scan(spark: SparkSession, data_dir: str, list_name: str = "alerts") -> DataFrame:
+    """One row per element of a top-level list (default ``alerts``) of each valid
+    traffic-alert document, in list order, the element kept as JSON text."""
+    docs = waze_documents(spark, data_dir)
+    items = docs.select("file_name", "fetched_at",
+                        F.posexplode(F.try_variant_get("doc", f"$.{list_name}", "array<variant>")).alias("idx", "item"))
+    return items.select("file_name", "fetched_at", F.col("idx").cast("int").alias("item_index"),
+                        F.to_json("item").alias("item_json"))

@@ -2,8 +2,9 @@
 
 Jobs that write tables (the star schema, lake tables, stream checkpoints) put
 them under a folder taken from the session: ``spark.airgrid.workdir`` when set,
-otherwise the cluster's shared ``spark.checkpoint.dir``.  Nothing is written to
-machine-local temporary folders.
+otherwise the cluster's shared ``spark.checkpoint.dir``, otherwise a folder
+under the session's ``spark.sql.warehouse.dir`` (the cluster's table
+location).  Nothing is written to machine-local temporary folders.
 """
 
 from __future__ import annotations
@@ -40,15 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder; raise when none is configured."""
+    """Make sure ``DataFrame.checkpoint`` has a folder: the session's
+    ``spark.checkpoint.dir`` when set, else ``checkpoints`` under the work root."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{work_root(spark)}/checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir()
 
@@ -56,9 +54,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORKDIR_CONF, None) or checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            f"No work folder: set {WORKDIR_CONF} or spark.checkpoint.dir to a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"No work folder: set {WORKDIR_CONF} or spark.checkpoint.dir to a shared folder"
+            )
+        root = f"{warehouse.rstrip('/')}/airgrid"
     return root.rstrip("/")
 
 
