@@ -142,10 +142,12 @@ def nearest_neighbour(
 def connected_components(nodes: DataFrame, edges: DataFrame, node_key: str) -> DataFrame:
     """Label every node with the smallest ``node_key`` in its connected component.
 
-    ``edges`` has columns ``src`` and ``dst`` (undirected).  Labels propagate
-    by repeated min over neighbours; each round is a join and an aggregation,
-    checkpointed to cut lineage, and the loop stops when no label changes.
-    Returns (node_key, component_id, size).
+    ``edges`` has columns ``src`` and ``dst`` (undirected).  Each round takes
+    the minimum label over a node's neighbours, then shortcuts: a node adopts
+    the label of its label, which halves the length of label chains, so long
+    chains of sensors need about log2(length) rounds rather than one round per
+    link.  Rounds are joins and aggregations, checkpointed to cut lineage; the
+    loop stops when no label changes.  Returns (node_key, component_id, size).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -156,6 +158,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_key: str) -> D
     while True:
         pushed = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         merged = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
+        parent = merged.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        merged = merged.join(parent, merged["label"] == parent["_p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        )
         merged = merged.checkpoint(eager=True)
         changed = merged.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")

@@ -102,3 +102,9 @@ def test_snapshot_files_scan_like_the_table(spark, scratch_dir):
     assert docs["waze_response_1705622707.json"].payload == DOC_A
     assert docs["tomtom_historic_response_1705622709.json"].kind == "historic"
     assert docs["waze_response_1705623300.json"].is_valid is False
+
+
+def test_json_document_scan_lists_every_alert(spark, snapshot_dir):
+    rows = FD.json_document_scan(spark, snapshot_dir).collect()
+    assert sorted(r.item_index for r in rows) == [0, 1, 2, 3]
+    assert all(r.file_name == "waze_response_1705622707.json" for r in rows)

@@ -124,3 +124,14 @@ def test_geo_jobs_match_brute_force_sql(spark, odd_dir):
 def test_radius_join_plan_has_no_nested_loop(spark, small_dir):
     plan = G.sensor_pairs_haversine(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain of 200 nodes given in scrambled id order: one component.
+    n = 200
+    order = list(range(n))
+    random.Random(3).shuffle(order)
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "location_id long")
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
+    got = {(r.component_id, r.size) for r in connected_components(nodes, edges, "location_id").collect()}
+    assert got == {(0, n)}
