@@ -10,8 +10,9 @@ within about twice the radius, never to the product of the two sides.
 Metrics:
 
 ``planar``
-    sqrt(dlat^2 + dlon^2) <= r / 6371 with the differences in radians, the
-    rule of the project's original radius search (no cos(latitude) factor).
+    sqrt(dlat^2 + dlon^2) <= r / 6371 with the differences in radians and no
+    cos(latitude) factor: the sensor-pairing rule of the Distance table, whose
+    east-west reach is shorter than a great circle's.
 ``haversine``
     true great-circle distance <= r.  Cells are taken on the 3-D unit vectors
     by chord length, so poles and the date line need no special case.

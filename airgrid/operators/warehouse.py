@@ -396,7 +396,7 @@ def cascade_delete(warehouse: Warehouse, location_ids: DataFrame, with_distance:
     return warehouse.table(FACTS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 def _members_sql(measurements_sql: str) -> dict[str, str]:
     return {

@@ -136,7 +136,7 @@ def alerts_near_traffic_sensors(spark: SparkSession, data_dir: str, radius_km: f
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, JSON extension)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB, JSON extension)
 
 _NAME = r"^([A-Za-z]+)_(?:([A-Za-z]+)_)?response_(\d+)\.json$"
 

@@ -169,7 +169,7 @@ def no2_traffic_correlation(spark: SparkSession, data_dir: str, min_hours: int =
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 # Brute-force versions: a full cross product filtered by distance, fine for
 # checking the grid join on small tables.
 

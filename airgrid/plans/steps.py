@@ -113,7 +113,7 @@ def two_way_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 def _sql():
     from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL

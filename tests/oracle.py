@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL as bags of rows."""
+"""Helpers that compare a Spark result with DuckDB expected-result SQL as bags of rows."""
 
 from __future__ import annotations
 

@@ -69,7 +69,7 @@ def test_cities_and_landing_twice(spark, snapshot_dir, scratch_dir):
     assert first == again == 4
 
 
-def test_feed_jobs_match_reference_sql(spark, odd_dir):
+def test_feed_jobs_match_expected_sql(spark, odd_dir):
     con = duck_connection(odd_dir)
     for job, sql in [
         (FD.snapshot_archive_scan, FD.SNAPSHOT_ARCHIVE_SCAN_SQL),

@@ -50,7 +50,7 @@ def test_empty_overwrite_counts_and_null_condition_leaves_rows(spark, scratch_di
     assert contents(t.read_as_of(1)) == [(None, 1, "x")]
 
 
-def test_replayed_history_matches_reference_sql(spark, odd_dir):
+def test_replayed_history_matches_expected_sql(spark, odd_dir):
     con = duck_connection(odd_dir)
     for job, sql in [
         (H.table_overwrite, H.TABLE_OVERWRITE_SQL), (H.table_append, H.TABLE_APPEND_SQL),

@@ -69,7 +69,7 @@ def test_cleaning_plan_has_no_shuffle_and_no_python(spark, small_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_combined_matches_reference_sql(spark, small_dir, odd_dir):
+def test_combined_matches_expected_sql(spark, small_dir, odd_dir):
     from airgrid.plans.measurements import measurements_frame
 
     for d in (small_dir, odd_dir):

@@ -1,4 +1,4 @@
-"""Report jobs compared with their reference SQL on the small and odd tables."""
+"""Report jobs compared with their expected-result SQL on the small and odd tables."""
 
 import pytest
 
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, odd_dir, job, sql):
+def test_report_matches_expected_sql(spark, odd_dir, job, sql):
     con = duck_connection(odd_dir)
     missing, extra = compare(job(spark, odd_dir), con, sql)
     assert not missing and not extra, (list(missing.elements())[:3], list(extra.elements())[:3])

@@ -77,7 +77,7 @@ def test_incremental_load_reuses_ids_and_reruns_add_nothing(spark, scratch_dir):
     assert sorted(ids) == [1, 2, 3, 4]
 
 
-def test_star_jobs_match_reference_sql(spark, odd_dir):
+def test_star_jobs_match_expected_sql(spark, odd_dir):
     con = duck_connection(odd_dir)
     for job, sql in [
         (jobs.star_full_build, wh.star_full_build_sql(COMBINED_MEASUREMENTS_SQL)),
