@@ -18,6 +18,7 @@ def write(path, text):
 
 
 def test_csv_tree_binds_by_header_name(spark, scratch_dir):
+    # Made-up sensor files for the test: reordered headers, an extra column, quoting, a missing column.
     root = os.path.join(scratch_dir, "tree")
     write(f"{root}/air/2024/a.csv",
           "DTM_UTC,LOCAL,LATITUDE,LONGITUDE,PARAMETRO,UNIDADE,VALOR,EXTRA\n"

@@ -22,6 +22,7 @@ def traffic_rows(spark, rows):
 
 
 def test_air_cleaning_rules(spark):
+    # Made-up feed rows for the test: padding, tokens, offsets and invalid text.
     raw = air_rows(spark, [
         ("2024-01-05 23:00:00", "Praça A", 38.72, -9.14, "NO2", "  µg/m3 ", "41.5", "a.csv", 1),
         ("2024-01-06T00:30:00+01:00", "Praça A", 38.72, -9.14, "NO2", " µg/m3\t", "NA", "a.csv", 2),

@@ -35,3 +35,10 @@ def test_report_matches_expected_sql(spark, odd_dir, job, sql):
     con = duck_connection(odd_dir)
     missing, extra = compare(job(spark, odd_dir), con, sql)
     assert not missing and not extra, (list(missing.elements())[:3], list(extra.elements())[:3])
+
+
+def test_deduplication_combines_map_side_before_the_shuffle(spark, small_dir):
+    # A key repeated on many rows is reduced in each task before any exchange.
+    plan = P.hourly_air_means(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.rfind("Exchange")
+    assert "partial_max" in plan[first_exchange:]

@@ -18,7 +18,7 @@ SCHEMA = pa.schema([
 
 
 def batches():
-    """Three batches: a repeat within a batch, a replay in the next one, a late record, nulls."""
+    """Three made-up batches: a repeat within a batch, a replay in the next one, late records, nulls."""
     b0 = [(0, 0, "overwrite", 1, "A", 10, T0 + dt.timedelta(minutes=1)),
           (1, 0, "overwrite", 2, None, None, T0 + dt.timedelta(minutes=12)),
           (1, 0, "overwrite", 2, None, None, T0 + dt.timedelta(minutes=12))]

@@ -22,6 +22,7 @@ def measurement_rows(spark, rows):
 
 
 def sample(spark):
+    # Made-up measurements for the test: a late file, a repeated key and a null unit.
     return measurement_rows(spark, [
         (T6, "Praça A", 38.72, -9.14, "NO2", "µg/m3", 30.0, "AIR QUALITY", "air/a.csv", 2),
         (T6, "Praça A", 38.72, -9.14, "NO2", "µg/m3", 31.0, "AIR QUALITY", "air/late/b.csv", 1),
