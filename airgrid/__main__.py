@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m airgrid hourly_air_means hdfs:///sensors/tables hdfs:///sensors/out/hourly
+    python -m airgrid hourly_air_means hdfs:///sensors/tables hdfs:///sensors/out/hourly
     python -m airgrid --list
 
 Jobs are the public functions of ``airgrid.plans`` modules that take
@@ -24,8 +24,8 @@ def jobs() -> dict:
         for attr, fn in vars(module).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation in ("DataFrame",):
                 found.setdefault(attr, fn)
     return found
 
