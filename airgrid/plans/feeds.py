@@ -22,10 +22,12 @@ LANDING_SCHEMA = "fetched_at timestamp_ntz, file_name string, payload string, pr
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshot table."""
     return read_table(spark, data_dir, "feed_snapshots")
 
 
 def waze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid distinct traffic-alert documents parsed to VARIANT."""
     return parsed_documents(snapshots(spark, data_dir), WAZE)
 
 

@@ -18,6 +18,7 @@ RECORD_COLUMNS = ["id", "label", "value"]
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream-record table."""
     return read_table(spark, data_dir, "stream_records")
 
 

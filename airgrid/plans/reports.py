@@ -12,10 +12,12 @@ from airgrid.plans.measurements import measurements_frame, raw_feeds
 
 
 def air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated air-quality readings with a value, with hour_start and reading_date."""
     return readings(measurements_frame(spark, data_dir), AIR_QUALITY)
 
 
 def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated readings of both feeds with a value, with hour_start and reading_date."""
     return readings(measurements_frame(spark, data_dir))
 
 
@@ -45,6 +47,7 @@ def pm10_rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated 'Total Vehicles' readings of the traffic feed."""
     from airgrid.operators.measurements import ROAD_TRAFFIC
     from pyspark.sql import functions as F
 
