@@ -30,12 +30,6 @@ def winner_struct(*payload: str) -> Column:
     )
 
 
-def keep_first_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest source_file, then lowest line_number."""
-    won = df.groupBy(*keys).agg(F.max(winner_struct("source_file", "line_number", *payload)).alias("_w"))
-    return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ["source_file", "line_number", *payload]])
-
-
 def keep_first_value(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per ``keys`` with the ``value`` of the winning row (greatest source_file,
     then lowest line_number).  The aggregation buffer holds only file, line and value."""
