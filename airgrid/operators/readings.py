@@ -5,10 +5,11 @@ UNIDADE), nulls equal to nulls.  When a key arrives more than once (late files
 resending a reading, files landed twice) the row from the greatest source_file
 wins, then the lowest line_number, even when its value is null.
 
-The choice is made with one hash aggregation keyed on the measurement key:
-``max`` of a struct whose leading fields are the ordering.  Spark combines
-partial maxima map-side before the shuffle, so repeated keys never travel
-twice and a hot station costs no more than its share of keys.
+The choice is made with one aggregation keyed on the measurement key: ``max``
+of a struct whose leading fields are the ordering (Spark runs it sort-based,
+since the buffer is a struct).  Partial maxima are combined map-side before
+the shuffle, so repeated keys never travel twice and a hot key costs no more
+than one row per task.
 """
 
 from __future__ import annotations

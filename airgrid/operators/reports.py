@@ -248,3 +248,42 @@ def approx_percentiles(readings_all: DataFrame, quantiles=(0.5, 0.95, 0.99), acc
     ).agg(q.alias("_q"))
     return agg.select("Type", "PARAMETRO", "year", "month",
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
+
+
+# WHO 2021 air quality guideline levels for 24-hour means, in µg/m³.
+WHO_24H_GUIDELINES = [("PM2.5", 15.0), ("PM10", 45.0), ("NO2", 25.0)]
+
+
+def guideline_exceedance_days(readings: DataFrame, guidelines=WHO_24H_GUIDELINES) -> DataFrame:
+    """Per station, parameter and month: days with a daily mean, and days above the guideline level."""
+    levels = [(p, v) for p, v in guidelines]
+    level = None
+    for p, v in levels:
+        level = F.when(F.col("PARAMETRO") == p, F.lit(v)) if level is None else level.when(F.col("PARAMETRO") == p, F.lit(v))
+    daily = (
+        readings.where(F.col("PARAMETRO").isin([p for p, _ in levels]))
+        .groupBy("LOCAL", "PARAMETRO", "reading_date")
+        .agg(F.avg("VALOR").alias("daily_mean"))
+        .withColumn("guideline", level)
+    )
+    return daily.groupBy(
+        "LOCAL", "PARAMETRO",
+        F.year("reading_date").cast("int").alias("year"), F.month("reading_date").cast("int").alias("month"),
+    ).agg(
+        F.first("guideline").alias("guideline"),
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("daily_mean") > F.col("guideline"), 1)).alias("exceed_days"),
+        F.max("daily_mean").alias("worst_daily_mean"),
+    )
+
+
+GUIDELINE_EXCEEDANCE_DAYS_SQL = f"""
+SELECT LOCAL, PARAMETRO, CAST(year(reading_date) AS INTEGER) AS year, CAST(month(reading_date) AS INTEGER) AS month,
+  any_value(guideline) AS guideline, count(*) AS days, count(*) FILTER (WHERE daily_mean > guideline) AS exceed_days,
+  max(daily_mean) AS worst_daily_mean
+FROM (SELECT LOCAL, PARAMETRO, reading_date, avg(VALOR) AS daily_mean,
+             CASE PARAMETRO {" ".join(f"WHEN '{p}' THEN {v}" for p, v in WHO_24H_GUIDELINES)} END AS guideline
+      FROM ({AIR_READINGS_SQL}) r WHERE PARAMETRO IN ({", ".join(f"'{p}'" for p, _ in WHO_24H_GUIDELINES)})
+      GROUP BY LOCAL, PARAMETRO, reading_date) d
+GROUP BY LOCAL, PARAMETRO, year(reading_date), month(reading_date)
+"""

@@ -133,3 +133,8 @@ def approx_daily_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile per parameter and month."""
     return r.approx_percentiles(all_readings(spark, data_dir))
+
+
+def guideline_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days per station, parameter and month whose mean exceeds the WHO 24-hour guideline."""
+    return r.guideline_exceedance_days(air_readings(spark, data_dir))

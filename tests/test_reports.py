@@ -27,6 +27,7 @@ CASES = [
     (P.sensor_position_history, Q.SENSOR_POSITION_HISTORY_SQL),
     (P.sensor_activity_span, Q.SENSOR_ACTIVITY_SPAN_SQL),
     (P.daily_completeness, Q.DAILY_COMPLETENESS_SQL),
+    (P.guideline_exceedance_days, R.GUIDELINE_EXCEEDANCE_DAYS_SQL),
 ]
 
 
