@@ -1,7 +1,8 @@
 """Streaming jobs over the record stream (id, label, value, event time).
 
-Sources are folders that receive Parquet files; each micro-batch takes one
-file (``maxFilesPerTrigger``), in arrival order.  Progress, and any state,
+Sources are folders that receive Parquet files, read in arrival order.  Jobs
+whose result depends on batch boundaries (offset dedup, the event-time
+watermark) take one arrived file per micro-batch; the others take several.  Progress, and any state,
 lives in the query's checkpoint folder, so a stopped job restarted on the
 same checkpoint reads only new files and keeps its state.
 
@@ -60,9 +61,14 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
 
 # ------------------------------------------------------------------ lake
 
-def stream_to_lake(spark: SparkSession, source_dir: str, lake_dir: str, checkpoint_dir: str) -> None:
-    """Append every arriving batch to the lake table, each input row exactly once."""
-    stream = record_stream(spark, source_dir).select(*LAKE_COLUMNS)
+def stream_to_lake(spark: SparkSession, source_dir: str, lake_dir: str, checkpoint_dir: str,
+                   files_per_trigger: int = 16) -> None:
+    """Append every arriving batch to the lake table, each input row exactly once.
+
+    Several arrived files may share a micro-batch: appending is the same
+    however arrivals are grouped.
+    """
+    stream = record_stream(spark, source_dir, files_per_trigger).select(*LAKE_COLUMNS)
     run_available(
         stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", lake_dir)
     )
@@ -77,13 +83,14 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
 SERVING_COLUMNS = ["id", "label", "value_transformed", "record_offset", "batch_no"]
 
 
-def stream_to_serving(spark: SparkSession, lake_dir: str, serving_dir: str, checkpoint_dir: str) -> None:
+def stream_to_serving(spark: SparkSession, lake_dir: str, serving_dir: str, checkpoint_dir: str,
+                      files_per_trigger: int = 16) -> None:
     """Move new lake rows to the serving table, renaming value to value_transformed.
 
     Each batch replaces its own ``_batch_id`` partition, so a replayed batch
     sends no row twice.
     """
-    lake = spark.readStream.schema(LAKE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(lake_dir)
+    lake = spark.readStream.schema(LAKE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(lake_dir)
     shaped = lake.withColumnRenamed("value", "value_transformed").select(*SERVING_COLUMNS)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -102,6 +109,8 @@ def dedup_offsets(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
                   max_lateness: str = "1 day") -> None:
     """Keep each record_offset once, from its earliest arrival.
 
+    One arrived file per micro-batch, so "first seen" is "earliest batch".
+
     State holds the offsets seen within ``max_lateness`` of the latest event
     time, which bounds it; redeliveries arrive within a batch or two of the
     original and are dropped while their offset is still in state.
@@ -123,15 +132,16 @@ UPSERT_COLUMNS = ["id", "label", "value", "record_offset", "batch_no", "event_ti
 
 
 def upsert_by_id(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 buckets: int = 16) -> None:
+                 buckets: int = 16, files_per_trigger: int = 16) -> None:
     """Merge each batch into a table holding the latest record per id
-    (highest batch_no, then highest record_offset)."""
+    (highest batch_no, then highest record_offset).  The merge keeps the
+    greatest (batch_no, record_offset) however arrivals share micro-batches."""
     table = KeyedTable(spark, table_dir, ["id"], buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*UPSERT_COLUMNS), ["batch_no", "record_offset"])
 
-    stream = record_stream(spark, source_dir)
+    stream = record_stream(spark, source_dir, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
 
 
@@ -146,13 +156,13 @@ def read_upserts(spark: SparkSession, table_dir: str, buckets: int = 16) -> Data
 # ------------------------------------------------------------------ running counts
 
 def label_running_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         buckets: int = 16) -> None:
+                         buckets: int = 16, files_per_trigger: int = 16) -> None:
     """Running count and value sum per exact label (null is its own label).
 
     The aggregation state lives in the checkpoint; each batch's changed
     labels are merged into a keyed table, the newest batch winning.
     """
-    counts = record_stream(spark, source_dir).groupBy("label").agg(
+    counts = record_stream(spark, source_dir, files_per_trigger).groupBy("label").agg(
         F.count(F.lit(1)).alias("records"), F.sum("value").alias("value_sum")
     )
     table = KeyedTable(spark, table_dir, ["label"], buckets)
