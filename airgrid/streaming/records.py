@@ -221,13 +221,6 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
         return snap, snap.agg(F.max("max_event_time")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
         snap, prev_max = snapshot_before(batch_id)
         batch_max = batch.agg(F.max("event_time")).first()[0]
         kept = batch if prev_max is None else batch.where(F.col("event_time") >= ntz_literal(prev_max - delay))
@@ -242,7 +235,7 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
             open_windows = open_windows.unionByName(p)
         open_windows = open_windows.groupBy("window_start").agg(
             F.sum("records").alias("records"), F.sum("value_sum").alias("value_sum")
-        ).persist()
+        )
         candidates = [t for t in (prev_max, batch_max) if t is not None]
         new_max = max(candidates) if candidates else None
         if new_max is None:
@@ -261,7 +254,6 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir:
         max_time = ntz_literal(new_max) if new_max is not None else F.lit(None).cast("timestamp_ntz")
         state = still_open.unionByName(marker).withColumn("max_event_time", max_time)
         _write_batch_partition(state, batch_id, state_dir)
-        open_windows.unpersist()
         memory["batch_id"], memory["max"] = batch_id, new_max
 
     stream = record_stream(spark, source_dir).select("event_time", "value")
