@@ -106,19 +106,26 @@ def read_serving(spark: SparkSession, serving_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ dedup
 
 def dedup_offsets(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  max_lateness: str = "1 day") -> None:
+                  offset_slack: int = 1000) -> None:
     """Keep each record_offset once, from its earliest arrival.
 
     One arrived file per micro-batch, so "first seen" is "earliest batch".
-
-    State holds the offsets seen within ``max_lateness`` of the latest event
-    time, which bounds it; redeliveries arrive within a batch or two of the
-    original and are dropped while their offset is still in state.
+    Source offsets grow with arrival: a new record's offset is above every
+    offset seen before, and a redelivery repeats an old one.  The watermark is
+    therefore taken on the offset itself, ``offset_slack`` behind the highest
+    seen: state holds only recent offsets, a redelivered record is dropped
+    either by that state or as behind the watermark, and no new record is ever
+    behind it.  The result does not depend on how late event times run.
     """
-    # Watermarks need a TIMESTAMP column; the stored event_time stays timestamp_ntz.
-    stream = record_stream(spark, source_dir).select(*LAKE_COLUMNS, F.col("event_time").cast("timestamp").alias("_wm"))
+    # Watermarks need a TIMESTAMP column: the offset is read as seconds after
+    # 2000-01-01, so even offset 0 lies after Spark's initial watermark (1970).
+    origin = 946684800
+    stream = record_stream(spark, source_dir).select(
+        *LAKE_COLUMNS, F.timestamp_seconds(F.col("record_offset") + F.lit(origin)).alias("_offset_mark")
+    )
     deduped = (
-        stream.withWatermark("_wm", max_lateness).dropDuplicatesWithinWatermark(["record_offset"])
+        stream.withWatermark("_offset_mark", f"{int(offset_slack)} seconds")
+        .dropDuplicatesWithinWatermark(["record_offset"])
         .select(*LAKE_COLUMNS)
     )
     run_available(

@@ -27,7 +27,8 @@ def batches():
           (3, 1, "append", 3, "İx", -4, T0 + dt.timedelta(minutes=2)),          # at W = 00:02: kept
           (6, 1, "append", 4, "x", 100, T0 + dt.timedelta(seconds=90))]        # behind W: dropped
     b2 = [(4, 2, "append", 1, None, 7, T0 + dt.timedelta(minutes=31)),         # W = 00:30, kept
-          (5, 2, "append", 2, "A", 1, T0 + dt.timedelta(minutes=29))]          # too late
+          (5, 2, "append", 2, "A", 1, T0 + dt.timedelta(minutes=29)),          # too late
+          (7, 2, "append", 9, "old", 3, T0 - dt.timedelta(days=3))]           # new offset, old event time
     return [b0, b1, b2]
 
 
