@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.operators.measurements import (
-    AIR_QUALITY,
-    COMBINED_MEASUREMENTS_SQL,
-    ROAD_TRAFFIC,
-)
+from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL, ROAD_TRAFFIC
 from airgrid.operators.readings import readings_sql
 
 AIR_READINGS_SQL = readings_sql(COMBINED_MEASUREMENTS_SQL, "Type = 'AIR QUALITY'")

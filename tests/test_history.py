@@ -1,7 +1,6 @@
 """Versioned tables: the three-version scenario, time travel, schema checks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from airgrid.operators.history import VersionedTable, VersionError
 from airgrid.plans import history as H
