@@ -95,6 +95,26 @@ def radius_join(
     )
 
 
+def typical_spacing_km(points: DataFrame, pos: tuple[str, str]) -> float:
+    """Mean spacing of points spread over their bounding box (one small aggregate).
+
+    Used only as the first search radius: a good start saves rounds, and any
+    start gives the same answer.
+    """
+    lat, lon = pos
+    row = points.agg(
+        F.count(F.col(lat)).alias("n"), F.min(lat).alias("a"), F.max(lat).alias("b"),
+        F.min(lon).alias("c"), F.max(lon).alias("d"),
+    ).first()
+    if not row["n"]:
+        return 0.0
+    km_lat = (row["b"] - row["a"]) * 111.2
+    mid = math.radians((row["a"] + row["b"]) / 2.0)
+    km_lon = (row["d"] - row["c"]) * 111.2 * max(math.cos(mid), 0.01)
+    area = max(km_lat, 0.001) * max(km_lon, 0.001)
+    return math.sqrt(area / row["n"])
+
+
 def nearest_neighbour(
     left: DataFrame,
     right: DataFrame,
@@ -121,7 +141,7 @@ def nearest_neighbour(
     targets = right.select(right_key, *right_pos)
     half_circumference = math.pi * EARTH_RADIUS_KM
     found = []
-    radius = start_km
+    radius = max(start_km, typical_spacing_km(targets, right_pos))
     while True:
         pairs = radius_join(pending, targets, radius, "haversine", left_pos, right_pos)
         best = pairs.groupBy(left_key).agg(F.min(F.struct("distance_km", right_key)).alias("_b"))
