@@ -135,3 +135,15 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
     got = {(r.component_id, r.size) for r in connected_components(nodes, edges, "location_id").collect()}
     assert got == {(0, n)}
+
+
+def test_typical_spacing_handles_empty_and_single_points(spark):
+    from airgrid.operators.geo_join import typical_spacing_km
+
+    empty = spark.createDataFrame([], "lat double, lon double")
+    one = spark.createDataFrame([(38.7, -9.1), (None, None)], "lat double, lon double")
+    grid = spark.createDataFrame([(38.0 + i * 0.09, -9.0 + j * 0.115) for i in range(10) for j in range(10)],
+                                 "lat double, lon double")
+    assert typical_spacing_km(empty, ("lat", "lon")) == 0.0
+    assert typical_spacing_km(one, ("lat", "lon")) < 0.1
+    assert 8.0 < typical_spacing_km(grid, ("lat", "lon")) < 12.0
