@@ -22,6 +22,20 @@ VEHICLE_READINGS_SQL = readings_sql(
 )
 
 
+# Exceedance decisions compare an exact decimal sum with level x count, so a
+# mean lying exactly on the level never counts as above it because of
+# floating-point summation order.
+EXACT = "decimal(38,9)"
+
+
+def exact_sum(col: str = "VALOR"):
+    return F.sum(F.col(col).cast(EXACT))
+
+
+def mean_above(sum_col: str, count_col: str, level):
+    return F.col(sum_col) > F.col(count_col) * F.lit(level).cast(EXACT)
+
+
 def hourly_means(readings: DataFrame) -> DataFrame:
     """Per station, parameter and hour: count, mean, min and max of the readings."""
     return readings.groupBy("LOCAL", "PARAMETRO", "hour_start").agg(
@@ -64,21 +78,23 @@ def daily_exceedances(readings: DataFrame, parameter: str = "PM2.5", threshold:
     daily = (
         readings.where(F.col("PARAMETRO") == parameter)
         .groupBy("LOCAL", "reading_date")
-        .agg(F.avg("VALOR").alias("daily_mean"), F.count(F.lit(1)).alias("readings"))
+        .agg(F.avg("VALOR").alias("daily_mean"), F.count(F.lit(1)).alias("readings"), exact_sum().alias("_sum"))
     )
-    return daily.where(F.col("daily_mean") > F.lit(threshold))
+    return daily.where(mean_above("_sum", "readings", threshold)).drop("_sum")
 
 
 PM25_DAILY_EXCEEDANCES_SQL = f"""
 SELECT LOCAL, reading_date, avg(VALOR) AS daily_mean, count(*) AS readings
 FROM ({AIR_READINGS_SQL}) r WHERE PARAMETRO = 'PM2.5'
-GROUP BY LOCAL, reading_date HAVING avg(VALOR) > 15.0
+GROUP BY LOCAL, reading_date HAVING sum(CAST(VALOR AS DECIMAL(38,9))) > count(*) * CAST(15.0 AS DECIMAL(38,9))
 """
 
 
 def hourly_exceedance_counts(readings: DataFrame, parameter: str = "NO2", threshold: float = 200.0) -> DataFrame:
     """Per station and month: hours with a mean of ``parameter``, and those above ``threshold``."""
-    hourly = hourly_means(readings.where(F.col("PARAMETRO") == parameter))
+    hourly = readings.where(F.col("PARAMETRO") == parameter).groupBy("LOCAL", "PARAMETRO", "hour_start").agg(
+        F.count(F.lit(1)).alias("readings"), exact_sum().alias("_sum")
+    )
     return (
         hourly.groupBy(
             "LOCAL",
@@ -87,15 +103,16 @@ def hourly_exceedance_counts(readings: DataFrame, parameter: str = "NO2", thresh
         )
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            F.count(F.when(F.col("mean_value") > F.lit(threshold), 1)).alias("exceed_hours"),
+            F.count(F.when(mean_above("_sum", "readings", threshold), 1)).alias("exceed_hours"),
         )
     )
 
 
 NO2_HOURLY_EXCEEDANCES_SQL = f"""
 SELECT LOCAL, CAST(year(hour_start) AS INTEGER) AS year, CAST(month(hour_start) AS INTEGER) AS month,
-       count(*) AS hours, count(*) FILTER (WHERE mean_value > 200.0) AS exceed_hours
-FROM ({HOURLY_AIR_MEANS_SQL}) h WHERE PARAMETRO = 'NO2'
+       count(*) AS hours, count(*) FILTER (WHERE s > n * CAST(200.0 AS DECIMAL(38,9))) AS exceed_hours
+FROM (SELECT LOCAL, hour_start, sum(CAST(VALOR AS DECIMAL(38,9))) AS s, count(*) AS n
+      FROM ({AIR_READINGS_SQL}) r WHERE PARAMETRO = 'NO2' GROUP BY LOCAL, hour_start) h
 GROUP BY LOCAL, year(hour_start), month(hour_start)
 """
 
@@ -259,7 +276,7 @@ def guideline_exceedance_days(readings: DataFrame, guidelines=WHO_24H_GUIDELINES
     daily = (
         readings.where(F.col("PARAMETRO").isin([p for p, _ in levels]))
         .groupBy("LOCAL", "PARAMETRO", "reading_date")
-        .agg(F.avg("VALOR").alias("daily_mean"))
+        .agg(F.avg("VALOR").alias("daily_mean"), exact_sum().alias("_sum"), F.count(F.lit(1)).alias("_n"))
         .withColumn("guideline", level)
     )
     return daily.groupBy(
@@ -268,16 +285,18 @@ def guideline_exceedance_days(readings: DataFrame, guidelines=WHO_24H_GUIDELINES
     ).agg(
         F.first("guideline").alias("guideline"),
         F.count(F.lit(1)).alias("days"),
-        F.count(F.when(F.col("daily_mean") > F.col("guideline"), 1)).alias("exceed_days"),
+        F.count(F.when(F.col("_sum") > F.col("_n") * F.col("guideline").cast(EXACT), 1)).alias("exceed_days"),
         F.max("daily_mean").alias("worst_daily_mean"),
     )
 
 
 GUIDELINE_EXCEEDANCE_DAYS_SQL = f"""
 SELECT LOCAL, PARAMETRO, CAST(year(reading_date) AS INTEGER) AS year, CAST(month(reading_date) AS INTEGER) AS month,
-  any_value(guideline) AS guideline, count(*) AS days, count(*) FILTER (WHERE daily_mean > guideline) AS exceed_days,
+  any_value(guideline) AS guideline, count(*) AS days,
+  count(*) FILTER (WHERE s > n * CAST(guideline AS DECIMAL(38,9))) AS exceed_days,
   max(daily_mean) AS worst_daily_mean
 FROM (SELECT LOCAL, PARAMETRO, reading_date, avg(VALOR) AS daily_mean,
+             sum(CAST(VALOR AS DECIMAL(38,9))) AS s, count(*) AS n,
              CASE PARAMETRO {" ".join(f"WHEN '{p}' THEN {v}" for p, v in WHO_24H_GUIDELINES)} END AS guideline
       FROM ({AIR_READINGS_SQL}) r WHERE PARAMETRO IN ({", ".join(f"'{p}'" for p, _ in WHO_24H_GUIDELINES)})
       GROUP BY LOCAL, PARAMETRO, reading_date) d
