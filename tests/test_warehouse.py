@@ -120,3 +120,20 @@ def test_key_check_finds_planted_problems(spark):
         ("Fact_Measurements", "1,1,1", "repeated_key", None, 2),
         ("Fact_Measurements", ",1,1", "null_key", None, 1),
     }
+
+
+def test_cascade_delete_removes_facts_and_distance_pairs(spark, scratch_dir):
+    # Made-up star rows for the test: two air stations, one counter, one orphan fact.
+    w = wh.Warehouse(spark, scratch_dir).restore_from({
+        wh.LOCATION: spark.createDataFrame(
+            [(1, "A", 38.7, -9.1, "AIR QUALITY"), (2, "B", 38.71, -9.1, "AIR QUALITY"),
+             (3, "R", 38.7, -9.11, "ROAD TRAFFIC")], wh.LOCATION_SCHEMA),
+        wh.FACTS: spark.createDataFrame(
+            [(1, 1, 1, 1.0, "u"), (1, 3, 4, 9.0, "v"), (1, 99, 1, 2.0, "u")], wh.FACT_SCHEMA),
+        wh.DISTANCE: spark.createDataFrame([(1, 3, 0.87), (2, 3, 1.4)], wh.DISTANCE_SCHEMA),
+    })
+    doomed = spark.createDataFrame([(3,)], "location_id long")
+    facts = {tuple(r) for r in wh.cascade_delete(w, doomed).collect()}
+    assert facts == {(1, 1, 1, 1.0, "u"), (1, 99, 1, 2.0, "u")}
+    assert [r.location_id for r in w.table(wh.LOCATION).orderBy("location_id").collect()] == [1, 2]
+    assert w.table(wh.DISTANCE).count() == 0
