@@ -73,3 +73,23 @@ def test_normalise_records_uses_full_unicode_lowering(spark, odd_dir):
     sample = spark.createDataFrame([(1, 0, 1, "İstanbul", 1), (2, 0, 1, " Straße ", None)],
                                    "record_offset long, batch_no int, id long, label string, value long")
     assert [r.label for r in R.normalise(sample).orderBy("record_offset").collect()] == ["i̇stanbul", " straße "]
+
+
+def test_replay_matches_brute_force_for_any_mode_sequence(spark, scratch_dir):
+    # Made-up change log for the test: starts with appends, overwrites midway, repeats a row.
+    modes = ["append", "append", "overwrite", "append", "overwrite", "append"]
+    rows = []
+    for k, mode in enumerate(modes):
+        for j in range(k + 1):
+            rows.append((k, mode, j, f"r{k}", k * 10 + j))
+    rows.append((3, "append", 0, "r3", 30))
+    batches = spark.createDataFrame(rows, "batch_no int, write_mode string, id long, label string, value long")
+    t = VersionedTable(spark, scratch_dir)
+    t.replay(batches, "batch_no", "write_mode", ["id", "label", "value"])
+    for v in range(len(modes)):
+        base = max([k for k in range(v + 1) if modes[k] == "overwrite"], default=0)
+        want = sorted((i, lab, val) for b, _, i, lab, val in rows if base <= b <= v)
+        assert contents(t.read_as_of(v)) == want, v
+    log = [(r.version, r.operation, r.rows_written, r.rows_total) for r in t.history().orderBy("version").collect()]
+    assert log == [(0, "append", 1, 1), (1, "append", 2, 3), (2, "overwrite", 3, 3), (3, "append", 5, 8),
+                   (4, "overwrite", 5, 5), (5, "append", 6, 11)]
