@@ -10,11 +10,15 @@ without comparing all pairs:
    posted shingle.  Frequent shingles come last in the order, so passages that
    many documents quote are hardly ever posted.
 3. Classes that share a posted shingle are first compared along a chain
-   through each posting list, in another order for each list.  That connects
-   groups of near copies with as many comparisons as postings.
+   through each posting list, in one of a few orders.  That connects groups of
+   near copies with a few comparisons for each.
 4. Posting lists that still span several components yield every pair *across*
-   components that passes the length and positional filters and wasn't compared
-   before.  Nothing is capped, so no link between components is lost.
+   components that wasn't compared before.  Nothing is capped, so no link
+   between components is lost.
+
+Both steps only take pairs that pass the length and the positional filter: if a
+shingle is the first one that two sets share, only what follows it in either
+can be shared too.
 
 A comparison first bounds the overlap from the two sets' counts in ranges of
 hash values (the suffix filter) and intersects the sets only if that bound
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrid.llm.shingles import WIDTH, _mix, shingle_sets
@@ -42,6 +46,11 @@ RANKED_SHINGLES = 1 << 18
 # Shingles counted together when looking for frequent ones.
 COUNT_BLOCK = 1 << 21
 SLICE_ROWS = 512
+# Orders in which chains run through posting lists.  Lists with the same members
+# mostly repeat each other's pairs, so more orders mean more comparisons.
+ORDERS = 8
+# Bits of the map that tells which texts may be needed.
+MAP_BITS = 1 << 22
 _PIVOTS = np.arange(1, 32, dtype=np.uint64) << np.uint64(59)
 
 
@@ -164,16 +173,44 @@ def _compare(batches):
     for batch in batches:
         left, right = batch.column("left").to_pylist(), batch.column("right").to_pylist()
         keep = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right)]
-        yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), pa.array(keep, pa.bool_())],
-                                         names=["src", "dst", "linked"])
+        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
 
+def _maybe_among(key: Column, keys: DataFrame) -> Column:
+    """False only for keys that aren't in the one column of ``keys``.
 
-def _verify(pairs: DataFrame, sets: DataFrame, label: str) -> DataFrame:
-    """Each pair once, with whether its two sets are similar."""
+    A join would send every text to another machine.  This looks the key up in
+    a bit map of fixed size first; if ``keys`` are so many that the map fills
+    up, it lets more through, and the join after it decides.
+    """
+    place = lambda k: F.pmod(k, F.lit(MAP_BITS))
+    words = keys.select(place(F.col(keys.columns[0])).alias("p")).groupBy(F.floor(F.col("p") / 64).cast("int").alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")
+    )
+    every = keys.sparkSession.range(MAP_BITS // 64).select(F.col("id").cast("int").alias("w"))
+    filled = every.join(words, "w", "left").select("w", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    bits = filled.agg(F.array_sort(F.collect_list(F.struct("w", "bits"))).alias("all")).select(F.col("all.bits").alias("bits"))
+    word = F.get(materialise(bits, "shingle-map").scalar(), F.floor(place(key) / 64).cast("int"))
+    return F.getbit(word, (place(key) % 64).cast("int")) == 1
+
+
+def _verify(pairs: DataFrame, texts: DataFrame, marked: DataFrame, width: int, label: str) -> DataFrame:
+    """The pairs whose sets are similar.  Only texts in a pair are hashed again."""
+    ids = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct()
+    one_row = materialise(
+        marked.select("set_id", F.struct("_key", "_id").alias("row")).join(ids, "set_id")
+        .groupBy("set_id").agg(F.min("row").alias("row"))
+        .select("set_id", F.col("row._key").alias("_k"), F.col("row._id").alias("_i")),
+        f"{label}-rows",
+    )
+    needed = texts.where(_maybe_among(F.col("_key"), one_row.select("_k"))).join(
+        one_row, (F.col("_key") == F.col("_k")) & F.col("_id").eqNullSafe(F.col("_i"))
+    )
+    sets = materialise(needed.select("set_id", "_text").mapInArrow(_sets(width), "set_id long, grams binary"), f"{label}-sets")
     left = sets.select(F.col("set_id").alias("src"), F.col("grams").alias("left"))
     right = sets.select(F.col("set_id").alias("dst"), F.col("grams").alias("right"))
     joined = pairs.join(left, "src").join(right, "dst").select("src", "dst", "left", "right")
-    return materialise(joined.mapInArrow(_compare, "src long, dst long, linked boolean"), label)
+    return materialise(joined.mapInArrow(_compare, "src long, dst long"), label)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -181,8 +218,13 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, links, "set_id").select("set_id", F.col("component_id").alias("component"))
 
 
-def _long_enough(a: str, b: str):
-    return F.least(a, b) * DENOMINATOR >= F.greatest(a, b) * NUMERATOR
+def _may_link(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """The length and the positional filter for two postings of one shingle."""
+    least = (a["n"] + b["n"]) * NUMERATOR
+    after = F.least(a["n"] - a["place"], b["n"] - b["place"])
+    return (F.least(a["n"], b["n"]) * DENOMINATOR >= F.greatest(a["n"], b["n"]) * NUMERATOR) & (
+        after * (NUMERATOR + DENOMINATOR) >= least
+    )
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
@@ -212,44 +254,29 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "shingle-postings",
     )
 
-    one_row = (
-        marked.select("set_id", F.struct("_key", "_id").alias("row"))
-        .join(shared.select("set_id").distinct(), "set_id")
-        .groupBy("set_id").agg(F.min("row").alias("row"))
-        .select("set_id", F.col("row._key").alias("_k"), F.col("row._id").alias("_i"))
-    )
-    sets = materialise(
-        texts.join(one_row, (F.col("_key") == F.col("_k")) & F.col("_id").eqNullSafe(F.col("_i")))
-        .select("set_id", "_text").mapInArrow(_sets(width), "set_id long, grams binary").dropDuplicates(["set_id"]),
-        "shingle-sets",
-    )
-
-    mixed = token.orderBy(F.xxhash64("set_id", "token"), "set_id")
-    chain = shared.select("set_id", "n", F.lead("set_id").over(mixed).alias("_next"), F.lead("n").over(mixed).alias("_n"))
-    chain = chain.where(F.col("_next").isNotNull() & _long_enough("n", "_n")).select(
-        F.least("set_id", "_next").alias("src"), F.greatest("set_id", "_next").alias("dst")
+    mixed = token.orderBy(F.xxhash64("set_id", F.pmod("token", F.lit(ORDERS))), "set_id")
+    columns = ("set_id", "n", "place")
+    chain = shared.select(*columns, *[F.lead(c).over(mixed).alias(f"next_{c}") for c in columns])
+    here, following = ({c: F.col(f"{side}{c}") for c in columns} for side in ("", "next_"))
+    chain = chain.where(F.col("next_set_id").isNotNull() & _may_link(here, following)).select(
+        F.least("set_id", "next_set_id").alias("src"), F.greatest("set_id", "next_set_id").alias("dst")
     )
-    compared = _verify(chain.distinct(), sets, "shingle-chains")
-    found = _components(compared.where("linked"))
+    chain = materialise(chain.distinct(), "shingle-chains")
+    links = _verify(chain, texts, marked, width, "shingle-links")
 
     spread = (
-        shared.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        shared.join(_components(links), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         .withColumns({"_lo": F.min("component").over(token), "_hi": F.max("component").over(token)})
         .where("_lo < _hi").drop("_lo", "_hi")
     )
     spread = materialise(spread, "shingle-spread")
-    a, b = spread.alias("a"), spread.alias("b")
-    reach = F.least("a.place", "b.place") + 1 + F.least(
-        F.col("a.n") - F.col("a.place") - 1, F.col("b.n") - F.col("b.place") - 1
-    )
-    across = a.join(
-        b,
-        (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
-        & (F.col("a.set_id") < F.col("b.set_id")) & _long_enough("a.n", "b.n")
-        & (reach * (NUMERATOR + DENOMINATOR) >= (F.col("a.n") + F.col("b.n")) * NUMERATOR),
-    ).select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
-    rest = across.distinct().join(compared.select("src", "dst"), ["src", "dst"], "left_anti")
-    links = compared.where("linked").unionByName(_verify(rest, sets, "shingle-rest").where("linked"))
+    a, b = ({c: F.col(f"{side}.{c}") for c in spread.columns} for side in ("a", "b"))
+    across = spread.alias("a").join(
+        spread.alias("b"),
+        (a["token"] == b["token"]) & (a["component"] != b["component"]) & (a["set_id"] < b["set_id"]) & _may_link(a, b),
+    ).select(a["set_id"].alias("src"), b["set_id"].alias("dst"))
+    rest = materialise(across.distinct().join(chain, ["src", "dst"], "left_anti"), "shingle-rest")
+    links = links.unionByName(_verify(rest, texts, marked, width, "shingle-rest-links"))
 
     member = marked.select("_id", "n", "set_id").join(_components(links), "set_id", "left").select(
         "_id", "n", F.coalesce("component", "set_id").alias("component")
