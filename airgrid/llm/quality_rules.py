@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.tables import materialise, read_table
+from airgrid.llm.tables import materialise, read_table, settled
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Hash buckets of the two multinomials, and the counts added to each bucket.
@@ -122,8 +123,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     The trusted part is the documents that ``labels`` marks as of good quality
     and not toxic, in every row it has for them.  Without any, only the fixed
-    rules decide.
+    rules decide.  Columns of ``docs`` with the names of new ones are replaced.
     """
+    docs = docs.drop(*COUNTS, "base_failed", "mean_ratio", "kept")
     good = labels.groupBy(F.col("doc_id").alias("_good")).agg(F.min("quality").alias("_q"), F.max("toxic").alias("_t"))
     good = good.where("_q = 1 and coalesce(_t, 0) = 0").select("_good")
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
@@ -133,10 +135,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     scored = measure(docs, text_col).withColumn("_ratios", ratios)
     total = F.aggregate("_words", F.lit(0.0), lambda s, w: s + F.get(F.col("_ratios"), _bucket(w)))
     mean = F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(F.lit(0.0))
-    return (
-        scored.withColumn("mean_ratio", mean).drop("_words", "_ratios")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("mean_ratio") >= MIN_RATIO))
+    judged = scored.withColumn("mean_ratio", mean).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("mean_ratio") >= MIN_RATIO)
     )
+    return settled(judged.drop("_words", "_ratios"), [*COUNTS, "base_failed", "mean_ratio", "kept"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

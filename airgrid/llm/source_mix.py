@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgrid.llm.tables import materialise, read_table
+from airgrid.llm.tables import materialise, read_table, settled
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WEIGHTS = 3
@@ -75,9 +75,12 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
     ``size`` is the document's words, ``copies`` how often the mix holds it and
     ``taken`` their product.  Null and empty texts have size 0 and no copy.
     Rows without a source form one source, the last.  Rows equal in all columns
-    are taken or left together.
+    are taken or left together.  Columns of ``docs`` with the names of new ones
+    are replaced.
     """
-    names = [c for c in docs.columns]
+    added = ["size", "source_size", "target", "copies", "taken"]
+    docs = docs.drop(*added)
+    names = docs.columns
     unit = (F.xxhash64(F.lit(seed), *[F.col(c) for c in names]).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     sized = docs.withColumns({"size": word_count(F.col(text_col)), "_source": F.col(source_col), "_u": unit})
     narrow = materialise(sized.select("_source", "size", "_u"), "source-sizes")
@@ -119,9 +122,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
         F.col("_from").isNull() | (F.col("_rank") < F.col("_from")) | (F.col("_rank") <= F.coalesce("_last", F.lit(-1.0)))
     )
     copies = F.when(F.col("size") > 0, F.col("_whole") + drawn.cast("long")).otherwise(F.lit(0)).cast("long")
-    return chosen.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size")).select(
-        *names, "size", "source_size", "target", "copies", "taken"
-    )
+    chosen = chosen.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+    return settled(chosen.select(*names, *added), added)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.session import new_run_dir
@@ -24,12 +24,18 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Each row as often as ``times`` says; null and 0 drop it.
+def settled(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with ``columns`` last, so built that later filters use their values.
 
-    Unlike a filter, this computes ``times`` once a row.  Spark moves a filter
-    down to the scan and writes out its condition there in full, which for a
-    condition built in many steps repeats the early ones countless times.
+    Spark moves a filter down to the scan and writes out its condition there in
+    full, which for a column built in many steps repeats the early ones
+    countless times.  It moves nothing past a generator, even one of one row.
     """
-    rows = df.withColumn("_time", F.explode_outer(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))))
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*rest, F.inline_outer(F.array(F.struct(*columns))))
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says; null and 0 drop it."""
+    rows = df.withColumn("_time", F.explode_outer(F.when(F.col(times) > 0, F.sequence(F.lit(1), F.col(times).cast("int")))))
     return rows.where("_time is not null").drop("_time")
