@@ -17,8 +17,7 @@ from airgrid.llm.token_cache import tokenizer_file
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality_rules.judge(docs, read_table(spark, data_dir, "labels"))
-    return repeat_rows(judged, F.col("kept").cast("int")).select(*docs.columns)
+    return quality_rules.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the source mix takes it."""
-    return repeat_rows(source_mix.mix_sources(docs), F.col("copies")).select(*docs.columns)
+    return repeat_rows(source_mix.mix_sources(docs), "copies").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
