@@ -49,11 +49,3 @@ def city_of(lat, lon) -> Column:
         cond = lat_c.between(lat_min, lat_max) & lon_c.between(lon_min, lon_max)
         expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
     return expr
-
-
-def km_to_radians(km: float) -> float:
-    return km / EARTH_RADIUS_KM
-
-
-def degrees_per_km() -> float:
-    return 180.0 / (math.pi * EARTH_RADIUS_KM)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # fraction and an optional 'Z' or +HH:MM / +HHMM / +HH offset.
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?"
-    r"(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(Z|z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$"
 )
 
 
@@ -22,7 +22,7 @@ def _c(col):
 
 # The shapes nearly every feed uses, at fixed positions: date, 'T' or space,
 # hh:mm:ss, then nothing, 'Z' or +hh:mm.
-FIXED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+FIXED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?$"
 
 
 def _fixed_shape(text: Column) -> Column:

@@ -19,8 +19,11 @@ transactions between concurrent writers.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from airgrid.session import ensure_checkpoint_dir, path_exists
 
@@ -71,8 +74,12 @@ class VersionedTable:
         return rows[0]
 
     def _check_schema(self, df: DataFrame) -> None:
+        """Names and types must agree; whether a column may be null is not part of them."""
         latest = self._latest()
-        if latest and latest[0].schema_json != df.schema.json():
+        if not latest:
+            return
+        stored = StructType.fromJson(json.loads(latest[0].schema_json))
+        if [(f.name, f.dataType.simpleString()) for f in stored] != [(f.name, f.dataType.simpleString()) for f in df.schema]:
             raise VersionError(
                 f"schema {df.schema.simpleString()} differs from the table's; no version added"
             )
@@ -82,9 +89,6 @@ class VersionedTable:
         """Contents at ``version``; an unknown version is an error."""
         entry = self._entry(version)
         schema = entry.schema_json
-        from pyspark.sql.types import StructType, StructField, LongType
-        import json
-
         st = StructType.fromJson(json.loads(schema))
         full = StructType(st.fields + [StructField("_version", LongType())])
         if not path_exists(self.spark, self.data_path):
@@ -125,8 +129,16 @@ class VersionedTable:
         rows = df.checkpoint(eager=True)
         self._write_rows(rows, F.lit(version))
         written = rows.count()
-        if operation in FULL_OPERATIONS or not latest:
-            base, total = version, written
+        if not written and operation == "append" and latest:
+            # Nothing was written over what a failed attempt may have left under
+            # this version, so the version gets the whole contents instead.
+            rows = self.read_latest().checkpoint(eager=True)
+            self._write_rows(rows, F.lit(version))
+            total = rows.count()
+            base = version if total else version + 1
+        elif operation in FULL_OPERATIONS or not latest:
+            # An empty version starts after itself: whatever lies there isn't its.
+            base, total = (version if written else version + 1), written
         else:
             base, total = int(latest[0].base), int(latest[0].rows_total) + written
         entry = self.spark.createDataFrame(

@@ -199,7 +199,7 @@ def preview(measurements: DataFrame, n: int = 10) -> DataFrame:
 # DuckDB text of the same cleaning, over views air_readings and traffic_counts.
 # It is composed into the expected-result SQL of the jobs built on the measurements.
 _WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?(Z|z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?$"
 _NUM = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in [
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",

@@ -513,24 +513,24 @@ GROUP BY year(datetime), month(datetime), sensor_type, parameter_name
 """
 
 
-def _key_check_sql(table: str, name: str, pk: list[str], text_cols: list[str]) -> str:
+def _key_check_sql(table: str, pk: list[str], text_cols: list[str]) -> str:
     key_text = " || ',' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in pk)
     null_cond = " OR ".join(f"{k} IS NULL" for k in pk)
-    parts = [f"""SELECT '{name}' AS table_name, {key_text} AS key_text,
+    parts = [f"""SELECT '{table}' AS table_name, {key_text} AS key_text,
   CASE WHEN {null_cond} THEN 'null_key' ELSE 'repeated_key' END AS problem,
   CAST(NULL AS VARCHAR) AS column_name, count(*) AS occurrences
 FROM {table} GROUP BY {", ".join(pk)} HAVING ({null_cond}) OR count(*) > 1"""]
     for c in text_cols:
-        parts.append(f"""SELECT '{name}', {key_text}, 'long_text', '{c}', count(*)
+        parts.append(f"""SELECT '{table}', {key_text}, 'long_text', '{c}', count(*)
 FROM {table} WHERE length({c}) > {MAX_TEXT_LENGTH} GROUP BY {key_text}""")
     return " UNION ALL ".join(parts)
 
 
 STAR_KEY_CHECK_SQL = " UNION ALL ".join([
-    _key_check_sql("star_location", LOCATION, PRIMARY_KEYS[LOCATION], ["name", "sensor_type"]),
-    _key_check_sql("star_datetime", DATETIME, PRIMARY_KEYS[DATETIME], []),
-    _key_check_sql("star_parameter", PARAMETER, PRIMARY_KEYS[PARAMETER], ["parameter_name", "type", "unit"]),
-    _key_check_sql("star_facts", FACTS, PRIMARY_KEYS[FACTS], ["unit"]),
+    _key_check_sql("star_location", PRIMARY_KEYS[LOCATION], ["name", "sensor_type"]),
+    _key_check_sql("star_datetime", PRIMARY_KEYS[DATETIME], []),
+    _key_check_sql("star_parameter", PRIMARY_KEYS[PARAMETER], ["parameter_name", "type", "unit"]),
+    _key_check_sql("star_facts", PRIMARY_KEYS[FACTS], ["unit"]),
 ])
 
 STAR_ORPHAN_CHECK_SQL = " UNION ALL ".join(

@@ -147,9 +147,12 @@ def paired_hourly_readings(spark: SparkSession, data_dir: str, radius_km: float
     """Hourly NO2 of each air station next to the hourly volume of counters within 1 km."""
     m = measurements_frame(spark, data_dir)
     pairs = member_pairs(m, radius_km, "haversine").select("air_sensor", "traffic_sensor").distinct()
+    # A null name is a sensor like any other, so names are compared null-safely.
+    no2 = hourly_no2(m).withColumnRenamed("air_sensor", "_air")
+    traffic = hourly_vehicles(m).withColumnsRenamed({"traffic_sensor": "_traffic", "hour_start": "_hour"})
     return (
-        hourly_no2(m).join(pairs, "air_sensor")
-        .join(hourly_vehicles(m), ["traffic_sensor", "hour_start"])
+        no2.join(pairs, F.col("_air").eqNullSafe(F.col("air_sensor")))
+        .join(traffic, F.col("traffic_sensor").eqNullSafe(F.col("_traffic")) & (F.col("hour_start") == F.col("_hour")))
         .select("air_sensor", "traffic_sensor", "hour_start", "no2_mean", "vehicles")
     )
 
@@ -271,9 +274,9 @@ def _paired_sql():
 SELECT p.air_sensor, p.traffic_sensor, n.hour_start, n.no2_mean, v.vehicles
 FROM ({pairs}) p
 JOIN (SELECT LOCAL, hour_start, avg(VALOR) AS no2_mean FROM ({no2}) a GROUP BY LOCAL, hour_start) n
-  ON n.LOCAL = p.air_sensor
+  ON n.LOCAL IS NOT DISTINCT FROM p.air_sensor
 JOIN (SELECT LOCAL, hour_start, sum(VALOR) AS vehicles FROM ({veh}) b GROUP BY LOCAL, hour_start) v
-  ON v.LOCAL = p.traffic_sensor AND v.hour_start = n.hour_start"""
+  ON v.LOCAL IS NOT DISTINCT FROM p.traffic_sensor AND v.hour_start = n.hour_start"""
 
 
 PAIRED_HOURLY_READINGS_SQL = _paired_sql()

@@ -73,7 +73,8 @@ def monthly_parameter_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated primary keys and over-long text in the stored star."""
-    return wh.key_problems(stored_tables(spark, data_dir))
+    names = {wh.LOCATION: "star_location", wh.DATETIME: "star_datetime", wh.PARAMETER: "star_parameter", wh.FACTS: "star_facts"}
+    return wh.key_problems(stored_tables(spark, data_dir)).replace(names, subset=["table_name"])
 
 
 def star_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,16 +73,6 @@ def list_length(doc, path: str):
     return F.when(arr.isNotNull(), F.size(arr)).cast("int")
 
 
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("provider", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("is_valid", T.BooleanType()),
-    T.StructField("payload", T.StringType()),
-])
-
-
 def read_snapshot_files(spark, folder: str) -> DataFrame:
     """Landed snapshot files under ``folder`` (any depth) as (file_name, payload).
 

@@ -105,31 +105,18 @@ def read_serving(spark: SparkSession, serving_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ dedup
 
-def dedup_offsets(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  offset_slack: int = 1000) -> None:
+def dedup_offsets(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> None:
     """Keep each record_offset once, from its earliest arrival.
 
-    One arrived file per micro-batch, so "first seen" is "earliest batch".
-    Source offsets grow with arrival: a new record's offset is above every
-    offset seen before, and a redelivery repeats an old one.  The watermark is
-    therefore taken on the offset itself, ``offset_slack`` behind the highest
-    seen: state holds only recent offsets, a redelivered record is dropped
-    either by that state or as behind the watermark, and no new record is ever
-    behind it.  The result does not depend on how late event times run.
+    One arrived file per micro-batch, so "first seen" is "earliest batch".  An
+    offset may arrive at any time and in any order, so every offset seen stays
+    in the stream's state; a watermark would lose records that come late.  With
+    many records, run it with the RocksDB state store, which keeps state on disk.
     """
-    # Watermarks need a TIMESTAMP column: the offset is read as seconds after
-    # 2000-01-01, so even offset 0 lies after Spark's initial watermark (1970).
-    origin = 946684800
-    stream = record_stream(spark, source_dir).select(
-        *LAKE_COLUMNS, F.timestamp_seconds(F.col("record_offset") + F.lit(origin)).alias("_offset_mark")
-    )
-    deduped = (
-        stream.withWatermark("_offset_mark", f"{int(offset_slack)} seconds")
-        .dropDuplicatesWithinWatermark(["record_offset"])
-        .select(*LAKE_COLUMNS)
-    )
+    stream = record_stream(spark, source_dir).select(*LAKE_COLUMNS)
     run_available(
-        deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", out_dir)
+        stream.dropDuplicates(["record_offset"]).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
     )
 
 

@@ -1,52 +1,65 @@
-"""Versioned tables: the three-version scenario, time travel, schema checks."""
+"""Versioned tables: recalibrations, failed writes, schema checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from airgrid.operators.history import VersionedTable, VersionError
 from airgrid.plans import history as H
 from airgrid.plans import records as R
 from oracle import compare, duck_connection
 
-SCHEMA = "Name string, ID long, City string"
+# Made-up calibration factors of sensors, for the tests.
+SCHEMA = "sensor string, channel int, factor double, checked date"
 
 
 def contents(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_three_versions_and_time_travel(spark, scratch_dir):
+def calibration(spark, *rows):
+    return spark.createDataFrame([(s, c, f, None) for s, c, f in rows], SCHEMA)
+
+
+def test_versions_follow_recalibrations(spark, scratch_dir):
     t = VersionedTable(spark, scratch_dir)
-    v0 = t.overwrite(spark.createDataFrame([("A", 1, "Paris"), ("B", 2, "London"), ("C", 3, "Lisbon")], SCHEMA))
-    v1 = t.append(spark.createDataFrame([("D", 4, "Porto"), ("E", 5, None)], SCHEMA))
-    v2 = t.update_where("ID = 2", {"City": "'Rome'"})
-    assert (v0, v1, v2) == (0, 1, 2)
-    assert ("B", 2, "Rome") in contents(t.read_latest()) and len(contents(t.read_latest())) == 5
-    assert contents(t.read_as_of(0)) == [("A", 1, "Paris"), ("B", 2, "London"), ("C", 3, "Lisbon")]
-    assert len(contents(t.read_as_of(1))) == 5 and ("B", 2, "London") in contents(t.read_as_of(1))
+    first = [("quay", 0, 1.0), ("quay", 1, 0.5), ("tunnel", 0, 2.0), (None, 3, -1.0)]
+    assert t.overwrite(calibration(spark, *first)) == 0
+    # Two channels drift: one update touches both, and a null factor stays null.
+    assert t.append(calibration(spark, ("bridge", 0, None))) == 1
+    assert t.update_where("sensor = 'quay' OR factor IS NULL", {"factor": "factor * 4"}) == 2
+    assert contents(t.read_latest().select("sensor", "channel", "factor")) == sorted(
+        [("quay", 0, 4.0), ("quay", 1, 2.0), ("tunnel", 0, 2.0), (None, 3, -1.0), ("bridge", 0, None)], key=str
+    )
+    assert contents(t.read_as_of(0).select("sensor", "channel", "factor")) == sorted(first, key=str)
+    assert t.restore(1) == 3 and t.read_latest().count() == 5
     with pytest.raises(VersionError):
-        t.read_as_of(7)
-    v3 = t.restore(0)
-    assert contents(t.read_as_of(v3)) == contents(t.read_as_of(0))
-    log = [(r.version, r.operation, r.rows_written, r.rows_total) for r in t.history().orderBy("version").collect()]
-    assert log == [(0, "overwrite", 3, 3), (1, "append", 2, 5), (2, "update", 5, 5), (3, "restore", 3, 3)]
+        t.read_as_of(4)
+    totals = [(r.operation, r.rows_total) for r in t.history().orderBy("version").collect()]
+    assert totals == [("overwrite", 4), ("append", 5), ("update", 5), ("restore", 5)]
 
 
-def test_append_with_other_schema_is_rejected(spark, scratch_dir):
+def test_append_compares_names_and_types_but_not_nullability(spark, scratch_dir):
     t = VersionedTable(spark, scratch_dir)
-    t.overwrite(spark.createDataFrame([("A", 1, "Paris")], SCHEMA))
+    t.overwrite(spark.createDataFrame([(7, "a")], "id long, label string"))
+    t.append(spark.range(2).selectExpr("id", "'b' AS label"))
+    assert contents(t.read_latest()) == [(0, "b"), (1, "b"), (7, "a")]
     with pytest.raises(VersionError):
-        t.append(spark.createDataFrame([("A", "1", "Paris")], "Name string, ID string, City string"))
-    assert t.latest_version() == 0
+        t.append(spark.range(2).selectExpr("cast(id AS int) AS id", "'b' AS label"))
+    assert t.latest_version() == 1
 
 
-def test_empty_overwrite_counts_and_null_condition_leaves_rows(spark, scratch_dir):
+@pytest.mark.parametrize("operation, kept", [("overwrite", []), ("append", [(1, "x")])])
+def test_rows_of_a_failed_write_never_show(spark, scratch_dir, operation, kept):
     t = VersionedTable(spark, scratch_dir)
-    t.overwrite(spark.createDataFrame([(None, 1, "x")], SCHEMA))
-    t.update_where("Name = 'zz'", {"City": "'y'"})
-    assert contents(t.read_latest()) == [(None, 1, "x")]
-    t.overwrite(spark.createDataFrame([], SCHEMA))
-    assert contents(t.read_latest()) == []
-    assert contents(t.read_as_of(1)) == [(None, 1, "x")]
+    rows = spark.createDataFrame([(1, "x")], "id long, label string")
+    t.overwrite(rows)
+    # The next write dies after its rows and before its log entry; the retry has none.
+    t._write_rows(spark.createDataFrame([(9, "lost")], rows.schema), F.lit(1))
+    getattr(t, operation)(rows.limit(0))
+    assert contents(t.read_latest()) == kept
+    t.append(spark.createDataFrame([(2, "y")], rows.schema))
+    assert contents(t.read_latest()) == [*kept, (2, "y")]
+    assert contents(t.read_as_of(0)) == [(1, "x")]
 
 
 def test_replayed_history_matches_expected_sql(spark, odd_dir):

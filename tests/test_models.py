@@ -57,9 +57,11 @@ def test_pm10_forecast_beats_last_value(spark, odd_dir):
 
     pred = M.pm10_next_hour_forecast(spark, odd_dir).persist()
     hourly = r.hourly_means(P.air_readings(spark, odd_dir).where(F.col("PARAMETRO") == "PM10")).select(
-        "LOCAL", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+        F.col("LOCAL").alias("_name"), (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("_hour"),
         F.col("mean_value").alias("prev"))
-    joined = pred.join(hourly, ["LOCAL", "hour_start"])
+    joined = pred.join(hourly, F.col("LOCAL").eqNullSafe(F.col("_name")) & (F.col("hour_start") == F.col("_hour")))
+    # Readings without a station name form a series of their own.
+    assert pred.where("LOCAL IS NULL").count() > 0
     assert joined.count() == pred.count() > 0
     mae, persistence = joined.select(F.avg(F.abs(F.col("actual") - F.col("predicted"))),
                                      F.avg(F.abs(F.col("actual") - F.col("prev")))).first()
