@@ -20,9 +20,11 @@ Both steps only take pairs that pass the length and the positional filter: if a
 shingle is the first one that two sets share, only what follows it in either
 can be shared too.
 
-A comparison first bounds the overlap from the two sets' counts in ranges of
-hash values (the suffix filter) and intersects the sets only if that bound
-reaches the threshold.
+The suffix filter bounds the overlap of what is left without reading it.  Each
+set keeps, for ranges of hash values, whether it holds an odd number of shingles
+there.  Every range in which two sets disagree holds at least one shingle that
+only one of them has.  Pairs across components are dropped inside the join when
+that alone puts them below the threshold.
 """
 
 from __future__ import annotations
@@ -49,6 +51,9 @@ SLICE_ROWS = 512
 # Orders in which chains run through posting lists.  Lists with the same members
 # mostly repeat each other's pairs, so more orders mean more comparisons.
 ORDERS = 8
+# Ranges of hash values in a set's parities, and the 64-bit words they take.
+PARITY_BITS = 10
+PARITY_WORDS = (1 << PARITY_BITS) // 64
 # Bits of the map that tells which texts may be needed.
 MAP_BITS = 1 << 22
 _PIVOTS = np.arange(1, 32, dtype=np.uint64) << np.uint64(59)
@@ -78,6 +83,12 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.int64(_mix(np.array([total], dtype=np.uint64)).view(np.int64)[0]))
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """One bit for each range of hash values: whether the set has an odd number there."""
+    counts = np.bincount((grams >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
@@ -133,9 +144,9 @@ def _mark(width: int, frequent):
         tokens, ranks = frequent.value
         posted = set()
         for batch in _slices(batches):
-            sizes, names, offsets, prefixes = [], [], [0], []
+            sizes, names, offsets, prefixes, odd = [], [], [0], [], []
             for grams in shingle_sets(batch.column("_text").to_pylist(), width):
-                n, prefix = len(grams), grams[:0]
+                n, prefix, bits = len(grams), grams[:0], None
                 name = set_id(grams) if n else None
                 if n and name not in posted:
                     posted.add(name)
@@ -144,15 +155,18 @@ def _mark(width: int, frequent):
                         at = np.minimum(np.searchsorted(tokens, grams), len(tokens) - 1)
                         rank = np.where(tokens[at] == grams, ranks[at], 0)
                     prefix = grams[np.argsort(rank, kind="stable")[: prefix_length(n)]]
+                    bits = parities(grams)
                 sizes.append(n)
                 names.append(name)
                 prefixes.append(prefix)
+                odd.append(bits)
                 offsets.append(offsets[-1] + len(prefix))
             values = np.concatenate(prefixes).view(np.int64)
             yield pa.record_batch(
                 [batch.column("_id"), batch.column("_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))],
-                names=["_id", "_key", "n", "set_id", "prefix"],
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
+                 pa.array(odd, pa.list_(pa.int64()))],
+                names=["_id", "_key", "n", "set_id", "prefix", "odd"],
             )
 
     return run
@@ -227,6 +241,13 @@ def _may_link(a: dict[str, Column], b: dict[str, Column]) -> Column:
     )
 
 
+def _may_overlap(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """The suffix filter: false if the parities alone show too many differences."""
+    differ = sum((F.bit_count(F.get(a["odd"], F.lit(i)).bitwiseXOR(F.get(b["odd"], F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
+    both = a["n"] + b["n"]
+    return (both - differ) * (NUMERATOR + DENOMINATOR) >= both * (2 * NUMERATOR)
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -242,7 +263,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts.select("_text"), width))
     id_type = texts.schema["_id"].dataType.simpleString()
     marked = materialise(
-        texts.mapInArrow(_mark(width, frequent), f"_id {id_type}, _key long, n long, set_id long, prefix array<long>"),
+        texts.mapInArrow(_mark(width, frequent), f"_id {id_type}, _key long, n long, set_id long, prefix array<long>, odd array<long>"),
         "shingle-prefixes",
     )
 
@@ -269,11 +290,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .withColumns({"_lo": F.min("component").over(token), "_hi": F.max("component").over(token)})
         .where("_lo < _hi").drop("_lo", "_hi")
     )
-    spread = materialise(spread, "shingle-spread")
+    odd = marked.where("odd is not null").select("set_id", "odd").dropDuplicates(["set_id"])
+    spread = materialise(spread.join(odd, "set_id"), "shingle-spread")
     a, b = ({c: F.col(f"{side}.{c}") for c in spread.columns} for side in ("a", "b"))
     across = spread.alias("a").join(
         spread.alias("b"),
-        (a["token"] == b["token"]) & (a["component"] != b["component"]) & (a["set_id"] < b["set_id"]) & _may_link(a, b),
+        (a["token"] == b["token"]) & (a["component"] != b["component"]) & (a["set_id"] < b["set_id"])
+        & _may_link(a, b) & _may_overlap(a, b),
     ).select(a["set_id"].alias("src"), b["set_id"].alias("dst"))
     rest = materialise(across.distinct().join(chain, ["src", "dst"], "left_anti"), "shingle-rest")
     links = links.unionByName(_verify(rest, texts, marked, width, "shingle-rest-links"))
