@@ -23,8 +23,8 @@ can be shared too.
 The suffix filter bounds the overlap of what is left without reading it.  Each
 set keeps, for ranges of hash values, whether it holds an odd number of shingles
 there.  Every range in which two sets disagree holds at least one shingle that
-only one of them has.  Pairs across components are dropped inside the join when
-that alone puts them below the threshold.
+only one of them has.  Pairs that fall below the threshold by that alone are
+dropped before any whole set is moved, those across components inside the join.
 """
 
 from __future__ import annotations
@@ -248,6 +248,13 @@ def _may_overlap(a: dict[str, Column], b: dict[str, Column]) -> Column:
     return (both - differ) * (NUMERATOR + DENOMINATOR) >= both * (2 * NUMERATOR)
 
 
+def _plausible(pairs: DataFrame, odd: DataFrame) -> DataFrame:
+    """The pairs that pass the suffix filter."""
+    a, b = ({c: F.col(f"{side}.{c}") for c in odd.columns} for side in ("a", "b"))
+    known = pairs.join(odd.alias("a"), F.col("src") == a["set_id"]).join(odd.alias("b"), F.col("dst") == b["set_id"])
+    return materialise(known.where(_may_overlap(a, b)).select("src", "dst"), "shingle-plausible")
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -283,15 +290,17 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.least("set_id", "next_set_id").alias("src"), F.greatest("set_id", "next_set_id").alias("dst")
     )
     chain = materialise(chain.distinct(), "shingle-chains")
-    links = _verify(chain, texts, marked, width, "shingle-links")
+    odd = materialise(
+        marked.where("odd is not null").select("set_id", "n", "odd").dropDuplicates(["set_id"]), "shingle-parities"
+    )
+    links = _verify(_plausible(chain, odd), texts, marked, width, "shingle-links")
 
     spread = (
         shared.join(_components(links), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         .withColumns({"_lo": F.min("component").over(token), "_hi": F.max("component").over(token)})
         .where("_lo < _hi").drop("_lo", "_hi")
     )
-    odd = marked.where("odd is not null").select("set_id", "odd").dropDuplicates(["set_id"])
-    spread = materialise(spread.join(odd, "set_id"), "shingle-spread")
+    spread = materialise(spread.join(odd.drop("n"), "set_id"), "shingle-spread")
     a, b = ({c: F.col(f"{side}.{c}") for c in spread.columns} for side in ("a", "b"))
     across = spread.alias("a").join(
         spread.alias("b"),
