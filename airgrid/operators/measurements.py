@@ -151,20 +151,26 @@ def combine_measurements(raw_air: DataFrame, raw_traffic: DataFrame) -> DataFram
     return clean_air(raw_air).unionByName(clean_traffic(raw_traffic))
 
 
+def _rejected(tagged: DataFrame, feed: str) -> DataFrame:
+    return tagged.where(F.col(REASON).isNotNull()).select(
+        F.lit(feed).alias("feed"), "source_file", "line_number", F.col(REASON).alias("reason"),
+        F.col("_dtm_text").alias("DTM_UTC"), F.col("_valor_text").alias("VALOR"),
+    )
+
+
+def quarantine_air(raw_air: DataFrame) -> DataFrame:
+    """Rejected air rows with their position in the file and the reason."""
+    return _rejected(tag_air(raw_air), "air")
+
+
+def quarantine_traffic(raw_traffic: DataFrame) -> DataFrame:
+    """Rejected counter rows, one per raw row although each holds several counts."""
+    return _rejected(tag_traffic(raw_traffic).where(F.col("PARAMETRO") == VEHICLE_TOTALS[0][0]), "traffic")
+
+
 def quarantine(raw_air: DataFrame, raw_traffic: DataFrame) -> DataFrame:
-    """Rejected raw rows, one per row, with feed, position in file and reason."""
-    def rejected(tagged: DataFrame, feed: str) -> DataFrame:
-        return (
-            tagged.where(F.col(REASON).isNotNull())
-            .select(
-                F.lit(feed).alias("feed"), "source_file", "line_number",
-                F.col(REASON).alias("reason"),
-                F.col("_dtm_text").alias("DTM_UTC"), F.col("_valor_text").alias("VALOR"),
-            )
-        )
-
-    traffic_rows = tag_traffic(raw_traffic).where(F.col("PARAMETRO") == VEHICLE_TOTALS[0][0])
-    return rejected(tag_air(raw_air), "air").unionByName(rejected(traffic_rows, "traffic"))
+    """Rejected rows of both feeds."""
+    return quarantine_air(raw_air).unionByName(quarantine_traffic(raw_traffic))
 
 
 def write_measurements(measurements: DataFrame, path: str, mode: str = "append") -> None:

@@ -24,16 +24,21 @@ VEHICLE_READINGS_SQL = readings_sql(
 
 # Exceedance decisions compare an exact decimal sum with level x count, so a
 # mean lying exactly on the level never counts as above it because of
-# floating-point summation order.
+# floating-point summation order.  Where a value has more decimals or digits
+# than the decimal holds, the sum is null and the mean itself is compared.
 EXACT = "decimal(38,9)"
 
 
 def exact_sum(col: str = "VALOR"):
-    return F.sum(F.col(col).cast(EXACT))
+    exact = F.col(col).try_cast(EXACT)
+    held = F.bool_and(F.coalesce(exact.cast("double") == F.col(col), F.col(col).isNull()))
+    return F.when(held, F.try_sum(exact))
 
 
-def mean_above(sum_col: str, count_col: str, level):
-    return F.col(sum_col) > F.col(count_col) * F.lit(level).cast(EXACT)
+def mean_above(sum_col: str, count_col: str, mean_col: str, level):
+    level = F.col(level) if isinstance(level, str) else F.lit(level)
+    exact = F.col(sum_col) > F.col(count_col) * level.cast(EXACT)
+    return F.coalesce(exact, F.col(mean_col) > level)
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def daily_exceedances(readings: DataFrame, parameter: str = "PM2.5", threshold:
         .groupBy("LOCAL", "reading_date")
         .agg(F.avg("VALOR").alias("daily_mean"), F.count(F.lit(1)).alias("readings"), exact_sum().alias("_sum"))
     )
-    return daily.where(mean_above("_sum", "readings", threshold)).drop("_sum")
+    return daily.where(mean_above("_sum", "readings", "daily_mean", threshold)).drop("_sum")
 
 
 PM25_DAILY_EXCEEDANCES_SQL = f"""
@@ -93,7 +98,7 @@ GROUP BY LOCAL, reading_date HAVING sum(CAST(VALOR AS DECIMAL(38,9))) > count(*)
 def hourly_exceedance_counts(readings: DataFrame, parameter: str = "NO2", threshold: float = 200.0) -> DataFrame:
     """Per station and month: hours with a mean of ``parameter``, and those above ``threshold``."""
     hourly = readings.where(F.col("PARAMETRO") == parameter).groupBy("LOCAL", "PARAMETRO", "hour_start").agg(
-        F.count(F.lit(1)).alias("readings"), exact_sum().alias("_sum")
+        F.count(F.lit(1)).alias("readings"), F.avg("VALOR").alias("_mean"), exact_sum().alias("_sum")
     )
     return (
         hourly.groupBy(
@@ -103,7 +108,7 @@ def hourly_exceedance_counts(readings: DataFrame, parameter: str = "NO2", thresh
         )
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            F.count(F.when(mean_above("_sum", "readings", threshold), 1)).alias("exceed_hours"),
+            F.count(F.when(mean_above("_sum", "readings", "_mean", threshold), 1)).alias("exceed_hours"),
         )
     )
 
@@ -285,7 +290,7 @@ def guideline_exceedance_days(readings: DataFrame, guidelines=WHO_24H_GUIDELINES
     ).agg(
         F.first("guideline").alias("guideline"),
         F.count(F.lit(1)).alias("days"),
-        F.count(F.when(F.col("_sum") > F.col("_n") * F.col("guideline").cast(EXACT), 1)).alias("exceed_days"),
+        F.count(F.when(mean_above("_sum", "_n", "daily_mean", "guideline"), 1)).alias("exceed_days"),
         F.max("daily_mean").alias("worst_daily_mean"),
     )
 

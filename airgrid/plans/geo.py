@@ -10,6 +10,7 @@ from airgrid.operators import warehouse as wh
 from airgrid.operators.geo_join import connected_components, nearest_neighbour, radius_join
 from airgrid.operators.measurements import AIR_QUALITY, ROAD_TRAFFIC
 from airgrid.operators.readings import readings
+from airgrid.plans.files import read_csv, write_csv
 from airgrid.plans.measurements import measurements_frame
 from airgrid.session import new_run_dir
 from airgrid.sources.tables import read_table
@@ -55,11 +56,8 @@ def sensor_pairs_by_name(spark: SparkSession, data_dir: str, radius_km: float =
         "air_sensor", "traffic_sensor", "distance_km"
     )
     out = csv_dir or new_run_dir(spark, "sensor-pairs")
-    pairs.write.mode("overwrite").option("header", True).option("escape", '"').csv(out)
-    return (
-        spark.read.schema("air_sensor string, traffic_sensor string, distance_km double")
-        .option("header", True).option("escape", '"').csv(out)
-    )
+    write_csv(pairs, out)
+    return read_csv(spark, pairs.schema, out)
 
 
 def stored_members(spark: SparkSession, data_dir: str) -> DataFrame:

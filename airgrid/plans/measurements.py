@@ -19,14 +19,26 @@ def measurements_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.combine_measurements(air, traffic)
 
 
-def clean_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air-quality feed alone, cleaned one row per valid input row."""
-    return m.clean_air(read_table(spark, data_dir, "air_readings"))
-
-
-def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road-traffic feed alone, four measurement rows per valid counter row."""
-    return m.clean_traffic(read_table(spark, data_dir, "traffic_counts"))
+def clean_air(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Air-quality feed alone, cleaned one row per valid input row.
+
+    Rejected rows are written to ``quarantine`` under ``out_dir``.
+    """
+    raw = read_table(spark, data_dir, "air_readings")
+    m.write_quarantine(m.quarantine_air(raw), f"{out_dir or new_run_dir(spark, 'air')}/quarantine", mode="overwrite")
+    return m.clean_air(raw)
+
+
+def clean_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Road-traffic feed alone, four measurement rows per valid counter row.
+
+    Rejected rows are written to ``quarantine`` under ``out_dir``.
+    """
+    raw = read_table(spark, data_dir, "traffic_counts")
+    m.write_quarantine(
+        m.quarantine_traffic(raw), f"{out_dir or new_run_dir(spark, 'traffic')}/quarantine", mode="overwrite"
+    )
+    return m.clean_traffic(raw)
 
 
 def combined_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

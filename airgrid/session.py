@@ -17,13 +17,15 @@ WORKDIR_CONF = "spark.airgrid.workdir"
 
 # Session settings the jobs are written for: adaptive execution (runtime
 # coalescing, skew-join splitting and size-checked broadcast) and UTC as the
-# session zone, so calendar functions read timestamp_ntz values as UTC.
+# session zone, so calendar functions read timestamp_ntz values as UTC.  JSON
+# documents that repeat a key are valid; the last value counts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -27,6 +27,17 @@ def epoch_to_utc(seconds, unit: str = "SECOND"):
     return F.timestamp_add(unit, c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def is_json(col: str):
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  With the
+    text as the first of two items in a list, anything after its value breaks
+    the list or changes its length.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col, F.lit(",0]"))), "$", "array<variant>")
+    return F.coalesce(F.size(items) == 2, F.lit(False))
+
+
 def snapshot_documents(snapshots: DataFrame) -> DataFrame:
     """Distinct (file_name, payload) with provider, kind, fetch time and validity.
 
@@ -42,7 +53,7 @@ def snapshot_documents(snapshots: DataFrame) -> DataFrame:
         F.when(provider != "", provider).alias("provider"),
         F.when(kind != "", kind).alias("kind"),
         F.when(epoch != "", epoch_to_utc(epoch.cast("long"))).alias("fetched_at"),
-        F.try_parse_json("payload").isNotNull().alias("is_valid"),
+        is_json("payload").alias("is_valid"),
         "payload",
     )
 

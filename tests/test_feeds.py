@@ -108,3 +108,13 @@ def test_json_document_scan_lists_every_alert(spark, snapshot_dir):
     rows = FD.json_document_scan(spark, snapshot_dir).collect()
     assert sorted(r.item_index for r in rows) == [0, 1, 2, 3]
     assert all(r.file_name == "waze_response_1705622707.json" for r in rows)
+
+
+def test_only_whole_texts_are_json(spark):
+    from airgrid.sources.snapshots import is_json
+
+    # Made-up payloads.
+    cases = {'{"a":1}': True, " [1, 2]\n": True, "null": True, '{"a":1} x': False, "1, 2": False, "1],[2": False,
+             "": False, '{"a":': False}
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "payload string")
+    assert {r.payload: r.ok for r in df.select("payload", is_json("payload").alias("ok")).collect()} == {**cases, None: False}

@@ -68,3 +68,21 @@ def test_serving_shaping_keeps_first_of_repeated_columns(spark):
 
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("x", "y", "x")
     assert bag(drop_duplicate_columns(df).collect()) == bag([(1, 2)])
+
+
+def test_csv_keeps_every_text(spark, scratch_dir):
+    # Made-up texts that CSV readers often change.
+    texts = [None, "", " padded ", '""', '"', "a,b", "two\nlines", "back\\slash", "Praça", "\t", "\u2028"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    FL.write_csv(df, scratch_dir + "/texts")
+    got = {r.id: r.text for r in FL.read_csv(spark, df.schema, scratch_dir + "/texts").collect()}
+    assert got == dict(enumerate(texts))
+
+
+def test_rejected_rows_are_written(spark, odd_dir, scratch_dir):
+    for job, feed in ((PM.clean_air, "air"), (PM.clean_traffic, "traffic")):
+        job(spark, odd_dir, f"{scratch_dir}/{feed}")
+    PM.combined_measurements(spark, odd_dir, f"{scratch_dir}/both")
+    both = spark.read.parquet(f"{scratch_dir}/both/quarantine")
+    apart = spark.read.parquet(f"{scratch_dir}/air/quarantine", f"{scratch_dir}/traffic/quarantine")
+    assert apart.count() > 0 and bag(apart.collect()) == bag(both.collect())

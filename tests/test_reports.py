@@ -1,5 +1,7 @@
 """Report jobs compared with their expected-result SQL on the small and odd tables."""
 
+import datetime
+
 import pytest
 
 from airgrid.operators import quality as Q
@@ -43,3 +45,16 @@ def test_deduplication_combines_map_side_before_the_shuffle(spark, small_dir):
     plan = P.hourly_air_means(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     first_exchange = plan.rfind("Exchange")
     assert "partial_max" in plan[first_exchange:]
+
+
+def test_exceedances_beyond_the_exact_decimals(spark):
+    day = datetime.date(2024, 1, 5)
+    rows = [("just above", 15.0000000001), ("on level", 15.0), ("huge", 1e30), ("below", 14.9999999999),
+            ("mean on level", 14.9), ("mean on level", 15.1)]
+    readings = spark.createDataFrame(
+        [(local, "PM2.5", day, value) for local, value in rows],
+        "LOCAL string, PARAMETRO string, reading_date date, VALOR double",
+    )
+    assert {r.LOCAL for r in R.daily_exceedances(readings).collect()} == {"just above", "huge"}
+    days = {r.LOCAL: r.exceed_days for r in R.guideline_exceedance_days(readings).collect()}
+    assert days == {"just above": 1, "huge": 1, "on level": 0, "below": 0, "mean on level": 0}
