@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL
 from airgrid.plans import files as FL
 from airgrid.plans import measurements as PM
+from airgrid.sources.tables import TRAFFIC_COUNT_COLUMNS
 from oracle import bag, compare, duck_connection
 
 
@@ -86,3 +87,23 @@ def test_rejected_rows_are_written(spark, odd_dir, scratch_dir):
     both = spark.read.parquet(f"{scratch_dir}/both/quarantine")
     apart = spark.read.parquet(f"{scratch_dir}/air/quarantine", f"{scratch_dir}/traffic/quarantine")
     assert apart.count() > 0 and bag(apart.collect()) == bag(both.collect())
+
+
+def test_sensor_folders_to_serving_table(spark, scratch_dir):
+    # Made-up sensor files: a plus sign in a name, a line separator in a quoted field, a bad value, a missing column.
+    root, out = f"{scratch_dir}/land", f"{scratch_dir}/out"
+    write(f"{root}/air/x+y z.csv",
+          "DTM_UTC,LOCAL,LATITUDE,LONGITUDE,PARAMETRO,UNIDADE,VALOR\n"
+          '2024-01-06 23:00:00,"Praça\u2028A",38.72,-9.14,NO2,µg/m3,41.5\n'
+          "2024-01-06 23:00:00,B,38.72,-9.14,NO2,µg/m3,many\n")
+    write(f"{root}/air/short.csv", "DTM_UTC,LOCAL\n2024-01-06 23:00:00,B\n")
+    head = ["DTM_UTC", "LOCAL", "LATITUDE", "LONGITUDE", "UNIDADE", *TRAFFIC_COUNT_COLUMNS]
+    write(f"{root}/traffic/t.csv",
+          ",".join(head) + "\n" + ",".join(["2024-01-06 23:00:00", "C", "38.7", "-9.1", "n"] + ["1"] * len(TRAFFIC_COUNT_COLUMNS)) + "\n")
+    serving = FL.load_sensor_folders(spark, root, out).collect()
+    air = [r for r in serving if r.sensor_type == "AIR QUALITY"]
+    assert [(r.name, r.value, r.is_weekend) for r in air] == [("Praça\u2028A", 41.5, True)]
+    assert len(serving) == 5 and spark.read.parquet(f"{out}/measurements").count() == 5
+    assert {r.source_file for r in spark.read.parquet(f"{out}/measurements").collect()} == {"air/x+y z.csv", "traffic/t.csv"}
+    bad = {(r.source_file, r.line_number) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert bad == {("air/x+y z.csv", 2), ("air/short.csv", None)}
