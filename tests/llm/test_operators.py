@@ -222,3 +222,22 @@ def test_classifiers_take_odd_rows(spark, docs, rows, nothing):
     for scored in (toxicity.score_toxicity(docs, network), compression_quality.score_quality(docs, None)):
         assert scored.where("score between 0 and 1").count() == len(rows)
     assert toxicity.score_toxicity(nothing, network).count() == 0
+
+
+def test_suffix_filter_keeps_every_similar_pair(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (1, 5, 9, 40, 300, 5000):
+        base = rng.integers(0, 1 << 64, n, dtype=np.uint64)
+        for share in (0.0, 0.05, 0.11, 0.12, 0.3, 1.0):
+            other = base.copy()
+            changed = int(n * share)
+            other[:changed] = rng.integers(0, 1 << 64, changed, dtype=np.uint64)
+            a, b = np.unique(base), np.unique(other)
+            rows.append((len(a), shingle_join.parities(a).tolist(), len(b), shingle_join.parities(b).tolist(),
+                         shingle_join.similar(a, b)))
+    df = spark.createDataFrame(rows, "n long, odd array<long>, m long, other array<long>, same boolean")
+    a, b = {"n": df.n, "odd": df.odd}, {"n": df.m, "odd": df.other}
+    got = df.select("same", shingle_join._may_overlap(a, b).alias("may")).collect()
+    assert all(r.may for r in got if r.same)
+    assert sum(not r.may for r in got) >= 8
