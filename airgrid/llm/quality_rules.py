@@ -3,9 +3,10 @@
 Fixed rules reject texts that are too short or repeat themselves.  For the
 rest, a document is judged by how much more likely its n-grams are under a
 trusted part of the collection than under the whole of it.  Both are
-multinomials over hashed character n-grams, those at the end of each word, counted
-over all documents.  Word endings stay a small vocabulary in any language, so a text of unseen words
-is judged as well, and symbols stuck to words, shouting and table debris show.
+multinomials over hashed character n-grams, counted over all documents.  Every
+n-gram of the whole text counts, with one space between words, so a text of
+unseen words is judged as well, and symbols anywhere in or between words,
+shouting and table debris show.
 
 The score is the mean log-likelihood ratio per n-gram, so long and short texts
 compare; a document stays if it reaches a fixed threshold.
@@ -26,8 +27,10 @@ MAX_REPEAT_PERCENT = 50
 # Hash buckets of the two multinomials, and the counts added to each bucket.
 BUCKETS = 1 << 15
 SMOOTHING = 1.0
-# Characters of a word's end that its n-grams see.
-ENDING = 3
+# Characters of an n-gram, and n-grams per piece of text: finding a character
+# takes as long as the string before it, so long texts are read in pieces.
+NGRAM = 3
+PIECE = 32
 # Mean log-likelihood ratio per n-gram below which a document is rejected.
 MIN_RATIO = -1.0
 
@@ -45,9 +48,21 @@ def _zip(**arrays: Column) -> Column:
     return F.arrays_zip(*[items.alias(name) for name, items in arrays.items()])
 
 
-def _bucket(word: Column) -> Column:
-    """Hash bucket of the characters at a word's end."""
-    return F.pmod(F.hash(F.right(word, F.lit(ENDING))), F.lit(BUCKETS))
+def _pieces(words: Column) -> Column:
+    """The words with single spaces around them, in pieces that share no n-gram and miss none."""
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    pattern = f"(?s)(?=(.{{{NGRAM},{PIECE + NGRAM - 1}}})).{{1,{PIECE}}}"
+    return F.when(F.size(words) > 0, F.regexp_extract_all(spaced, F.lit(pattern), F.lit(1)))
+
+
+def _starts(piece: Column) -> Column:
+    """Positions in a piece where an n-gram starts."""
+    return F.sequence(F.lit(1), F.length(piece) - (NGRAM - 1))
+
+
+def _bucket(piece: Column, start: Column) -> Column:
+    """Hash bucket of the n-gram at a position."""
+    return F.pmod(F.hash(F.substring(piece, start, F.lit(NGRAM))), F.lit(BUCKETS))
 
 
 def _with_repeated_words(frame: DataFrame) -> DataFrame:
@@ -99,9 +114,11 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def ngram_ratios(docs: DataFrame, trusted: Column, text_col: str = "text") -> DataFrame:
     """One row with the log-likelihood ratio of every bucket, in bucket order."""
-    # The outer form keeps Spark from splitting each text again to test for words.
-    words = docs.select(trusted.cast("int").alias("t"), F.explode_outer(_words(F.col(text_col))).alias("word"))
-    counts = words.where("word is not null").groupBy(_bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("raw"), F.sum("t").alias("target"))
+    # The outer forms keep Spark from cutting each text again to test for pieces.
+    words = docs.select(trusted.cast("int").alias("t"), F.explode_outer(F.array(_words(F.col(text_col)))).alias("words"))
+    pieces = words.select("t", F.explode_outer(_pieces(F.col("words"))).alias("piece"))
+    grams = pieces.select("t", "piece", F.explode_outer(_starts(F.col("piece"))).alias("start")).where("start is not null")
+    counts = grams.groupBy(_bucket(F.col("piece"), F.col("start")).alias("bucket")).agg(F.count("*").alias("raw"), F.sum("t").alias("target"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").select(
         "bucket", *[(F.coalesce(c, F.lit(0)) + SMOOTHING).alias(c) for c in ("raw", "target")]
@@ -133,8 +150,11 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     )
     ratios = materialise(ngram_ratios(marked, F.col("_good").isNotNull(), "_text"), "ngram-ratios").scalar()
     scored = measure(docs, text_col).withColumn("_ratios", ratios)
-    total = F.aggregate("_words", F.lit(0.0), lambda s, w: s + F.get(F.col("_ratios"), _bucket(w)))
-    mean = F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(F.lit(0.0))
+    total = F.aggregate(_pieces(F.col("_words")), F.lit(0.0), lambda s, piece: F.aggregate(
+        _starts(piece), s, lambda t, start: t + F.get(F.col("_ratios"), _bucket(piece, start))
+    ))
+    # Every character starts one n-gram, and so does every space between words.
+    mean = F.when(F.col("n_words") > 0, total / (F.col("word_chars") + F.col("n_words") - 1)).otherwise(F.lit(0.0))
     judged = scored.withColumn("mean_ratio", mean).withColumn(
         "kept", ~F.col("base_failed") & (F.col("mean_ratio") >= MIN_RATIO)
     )

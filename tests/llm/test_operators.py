@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airgrid.llm import compression_quality, licenses, packing, quality_rules, shingle_join, source_mix
@@ -93,6 +94,28 @@ def test_quality_counts_match_plain_counting(spark, docs, rows, nothing):
     assert quality_rules.judge(nothing, labels.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("debris", [lambda w: "###" + w, lambda w: w[:3] + "$$$" + w[3:], lambda w: w + "%%%"])
+def test_symbols_anywhere_in_words_are_rejected(spark, debris):
+    # Made-up words, and deliberately corrupted copies of such texts.
+    draw = random.Random(7)
+    text = lambda: ["".join(draw.choice(["ka", "lo", "mi", "ten", "ra"]) for _ in range(4)) for _ in range(200)]
+    rows = [(i, " ".join(text())) for i in range(60)] + [(100 + i, " ".join(map(debris, text()))) for i in range(10)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(60))
+
+
+def test_every_ngram_is_counted_once(spark):
+    texts = ["a", "ab cd", "x" * 31, "y" * 32, "z" * 33, "long" * 50 + " ü€😀 " + "words " * 40]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("piece", F.explode(quality_rules._pieces(F.split("text", " +"))))
+    got = df.groupBy("text").agg(F.collect_list("piece").alias("pieces")).collect()
+    for row in got:
+        spaced = " " + " ".join(re.split(" +", row.text)) + " "
+        grams = [p[i : i + 3] for p in row.pieces for i in range(len(p) - 2)]
+        assert sorted(grams) == sorted(spaced[i : i + 3] for i in range(len(spaced) - 2))
+    assert len(got) == len(texts)
+
+
 def test_packing_is_gapless_and_exact(docs, rows, nothing):
     path = tokenizer_file(packing.TOKENIZER)
     plain, size = Tokenizer.from_file(path), 256
