@@ -227,6 +227,26 @@ def test_license_notices_are_told_apart(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_license_bodies_headers_and_tags_are_found(spark):
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    mit = dict(licenses.TEMPLATES[3:4])["MIT"].replace(", ", ",\n")
+    bsd = [text for name, text in licenses.TEMPLATES if name.startswith("BSD") and "Redistribution" in text]
+    texts = [
+        (1, "intro\n" + gnu + "\n\ncode"), (2, "Copyright someone\n\n" + mit), (3, "// SPDX-License-Identifier: MIT OR Apache-2.0\nx"),
+        (4, "Licensed under the Apache License, Version 2.0. All rights reserved."),
+        (5, bsd[0].replace(". ", ".\n\n")), (6, bsd[1].replace(". ", ".\n\n")),
+        (7, "All rights reserved.\n" + "some other words\n" * 2000 + "All rights reserved."),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.line) for r in found) == [
+        (1, "GPL-3.0", 1), (2, "MIT", 2), (3, "MIT OR Apache-2.0", 0), (4, "Apache-2.0", 0), (4, "all-rights-reserved", 0),
+        (5, "BSD-2-Clause", 0), (6, "BSD-3-Clause", 0), (7, "all-rights-reserved", 0), (7, "all-rights-reserved", 2001),
+    ]
+
+
 @pytest.mark.parametrize("job, label, least", [
     (compression_quality.quality_scores, "quality", 0.9), (toxicity.toxicity_scores, "toxic", 0.85),
 ])
