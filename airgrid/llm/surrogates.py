@@ -4,7 +4,9 @@ Detected entities are replaced by keyed pseudonyms.  Digits stay digits, letters
 stay letters of the same script and case, and separators stay, so a surrogate
 still looks like a phone number, card, address or token.  Names after a form of
 address are replaced from lists of the same gender and script where they are in
-them, and letter by letter otherwise.
+them.  Other names change letter by letter, and given names also get an ending
+of the title's gender.  Wherever a text names the same person again, with or
+without the title, the same surrogate stands.
 
 A surrogate is a keyed permutation of all values of its format.  Equal entities
 therefore get equal surrogates in every document, and different entities
@@ -39,7 +41,9 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+    # Without a country code: 212-555-0187, 01 23 45 67 89 and 030 1234567.
+    r"|(?<![\w.+-])(?:\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d(?:[ .]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\w-]|\.\d)",
     "name": _TITLE + r"\.? (?P<name>[^\W\d_]+(?:[ -](?=[^\W\d_a-zа-я])[^\W\d_]+)?)",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
@@ -104,18 +108,28 @@ def _luhn(digits: str) -> bool:
     return sum(v if i % 2 == 0 else sum(divmod(2 * v, 10)) for i, v in enumerate(values)) % 10 == 0
 
 
-def _name(word: str, female: bool, key: bytes) -> str:
+def _name(word: str, female: bool, key: bytes, given: bool) -> str:
     group = _GROUP.get(word)
-    if group is None:
-        return _walk(word, lambda w: permute(w, key, "name"), lambda w: w not in _GROUP)
+    if group is None or given and (group[0] == "f") != female:
+        changed = _walk(word, lambda w: permute(w, key, "name"), lambda w: w not in _GROUP) if group is None else permute(word, key, "given")
+        # An added ending keeps different names different.
+        endings = ("а", "ий") if re.search("[а-яё]", word) else ("ina", "us")
+        return changed + endings[not female] if given else changed
     names = sorted(NAMES[group], key=lambda n: _draw(key, "order", n))
     return names[(names.index(word) + 1) % len(names)]
 
 
+def _name_words(text: str, title: str | None, key: bytes) -> dict[str, str]:
+    """The surrogate of each word of a name; the first of several is a given name."""
+    words = re.findall(r"[^\W\d_]+", text)
+    return {w: _name(w, title in _FEMALE, key, i == 0 and len(words) > 1) for i, w in reversed(list(enumerate(words)))}
+
+
 def surrogate(kind: str, text: str, key: bytes = KEY, title: str | None = None) -> str:
     """The replacement of one detected entity."""
     if kind == "name":
-        return re.sub(r"[^\W\d_]+", lambda m: _name(m[0], title in _FEMALE, key), text)
+        words = _name_words(text, title, key)
+        return re.sub(r"[^\W\d_]+", lambda m: words[m[0]], text)
     if kind == "email":
         # The last label stays: it is a country or a kind of organisation.
         body, dot, last = text.rpartition(".")
@@ -147,11 +161,28 @@ def replace_in_text(text: str, key: bytes = KEY) -> tuple[str, list[tuple[str, i
     """The text with surrogates, and (kind, start, length) of each in the new text."""
     if not HINT.search(text):
         return text, []
-    parts, spans, at, size = [], [], 0, 0
+    found, known = [], {}
     for match in FINDER.finditer(text):
         kind = next(k for k in PATTERNS if match[f"{k}_"] is not None)
         start, end = match.span("name" if kind == "name" else 0)
-        new = surrogate(kind, text[start:end], key, match["title"])
+        if kind == "name":
+            # The first mention decides for the whole text.
+            known = _name_words(text[start:end], match["title"], key) | known
+            new = re.sub(r"[^\W\d_]+", lambda m: known[m[0]], text[start:end])
+        else:
+            new = surrogate(kind, text[start:end], key)
+        found.append((start, end, kind, new))
+    # Mentions without a title; initials and words in small letters may be anything.
+    if names := [re.escape(w) for w in known if len(w) > 1 and not w[0].islower()]:
+        taken, inside = [*found, (len(text), len(text), "", "")], 0
+        one = f"(?:{'|'.join(names)})"
+        for match in re.finditer(rf"(?<!\w){one}(?:[ -]{one})*(?!\w)", text):
+            while taken[inside][1] <= match.start() and inside < len(found):
+                inside += 1
+            if match.end() <= taken[inside][0]:
+                found.append((*match.span(), "name", re.sub(r"[^\W\d_]+", lambda m: known[m[0]], match[0])))
+    parts, spans, at, size = [], [], 0, 0
+    for start, end, kind, new in sorted(found):
         parts += [text[at:start], new]
         size += start - at
         spans.append((kind, size, len(new)))

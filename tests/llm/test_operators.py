@@ -219,6 +219,20 @@ def test_surrogates_keep_format_identity_and_distinctness(spark, docs, nothing):
     assert same.drop("entities").exceptAll(docs).count() == 0 and surrogates.replace_entities(nothing).count() == 0
 
 
+def test_names_keep_gender_and_later_mentions_change():
+    # Made-up people and phone numbers for the test.
+    text = "Frau Xenia Berg came. Later Berg left, and Xenia Berg called 212-555-0187 or 030 1234567. Bergen stays."
+    new, spans = surrogates.replace_in_text(text)
+    assert [k for k, _, _ in spans] == ["name", "name", "name", "phone", "phone"]
+    full, last, again, *phones = [new[a : a + n] for _, a, n in spans]
+    assert full == again and full.split()[1] == last and "Bergen stays" in new
+    assert not any(x in new for x in ("Xenia", "Berg ", "555-0187", "1234567"))
+    given = lambda title, name: surrogates.surrogate("name", f"{name} Berg", title=title).split()[0]
+    assert given("Frau", "Xenia").endswith("a") and given("Herr", "Xaver").endswith("us")
+    names = [a + b + c for a in "BCDFG" for b in "aeiou" for c in "lmnrst"]
+    assert len({given("Frau", n) for n in names}) == len(names)
+
+
 def test_license_notices_are_told_apart(spark, nothing):
     texts = [(1, "x\nLicensed under CC BY-NC 4.0."), (2, "Licensed under CC BY-SA 4.0."), (3, "a licence to drive a car"), (4, None)]
     texts += [(5, "y " * 900 + "This work is licensed under the GNU General Public License, version 3. " + "z " * 900)]
