@@ -6,11 +6,11 @@ rarer than the phrase, so it is only counted if both phrases that are one word
 shorter are frequent:
 
 1. For one, two and three words in turn, tasks count the fingerprints of their
-   texts.  The shuffle adds up the counts and keeps, for each fingerprint, one
-   document that the phrase occurs in.
-2. If the second fingerprints of one count differ, different phrases have
-   collided.  Those are counted again by their text.
-3. The text of the frequent phrases is read from the documents kept for them.
+   texts.  The shuffle adds up the counts and keeps, for each fingerprint, the two
+   occurrences that lie furthest apart by their second fingerprint.
+2. If those differ, different phrases have collided.  They are counted again by
+   their text.
+3. The text of the other frequent phrases is read from the documents they point to.
 
 A bit map of fixed size tells which shorter phrases are frequent.  Where it fills
 up, more phrases are counted and dropped later; the result is the same.
@@ -23,7 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrid.llm.tables import materialise, read_table
@@ -43,6 +43,8 @@ MAP_BITS = 27
 COUNT_ROWS = 1 << 20
 # Parts in which a language's phrases are ranked before the final ranking.
 RANK_PARTS = 64
+# Bits that name a document in an occurrence; the others hold the second fingerprint.
+DOC_BITS = 48
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -56,7 +58,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 class Fingerprints:
     """Two fingerprints of any run of bytes in a block."""
 
-    _powers: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    _powers: list[tuple[np.ndarray, np.ndarray]] = [(np.ones(1, dtype=np.uint64),) * 2] * 2
 
     def __init__(self, data: bytes):
         raw = np.frombuffer(data, dtype=np.uint8)
@@ -70,20 +72,15 @@ class Fingerprints:
 
     @classmethod
     def _tables(cls, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Powers of each base and of its inverse."""
-        size = 1 << max(22, (size - 1).bit_length())
-        if size not in cls._powers:
-            cls._powers.clear()
-            made = []
+        """Powers of each base and of its inverse, at least ``size`` of them."""
+        if len(cls._powers[0][0]) < size:
+            cls._powers = []
             for base in _BASES:
-                pair = []
-                for factor in (base, pow(base, -1, 1 << 64)):
-                    powers = np.full(size, factor, dtype=np.uint64)
-                    powers[0] = 1
-                    pair.append(np.multiply.accumulate(powers))
-                made.append(tuple(pair))
-            cls._powers[size] = made
-        return cls._powers[size]
+                both = np.full((2, size + size // 8), base, dtype=np.uint64)
+                both[1] = pow(base, -1, 1 << 64)
+                both[:, 0] = 1
+                cls._powers.append(tuple(np.multiply.accumulate(both, axis=1)))
+        return cls._powers
 
     def of(self, starts: np.ndarray, ends: np.ndarray, which: int) -> np.ndarray:
         running, down = self.sums[which], self._tables(self.size)[which][1]
@@ -96,6 +93,12 @@ def _keys(block: Block, prints: Fingerprints, at: np.ndarray, width: int, langua
     return _mix(hashes ^ languages[block.rows[at]]) >> np.uint64(64 - bits)
 
 
+def _occurrences(block: Block, prints: Fingerprints, at: np.ndarray, width: int, docs: np.ndarray | int) -> np.ndarray:
+    """The document of each phrase, below the first bits of its second fingerprint."""
+    second = prints.of(block.starts[at], block.ends[at + width - 1], 1).view(np.int64)
+    return second >> DOC_BITS << DOC_BITS | docs
+
+
 def _in_map(bit_map: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
     place = keys >> np.uint64(max(0, bits - MAP_BITS))
     return (bit_map[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
@@ -136,15 +139,15 @@ def _count(width: int, bits: int, shorter):
         held, size = [], 0
 
         def flush():
-            keys, checks, docs = (np.concatenate(x) for x in zip(*held))
+            keys, places = (np.concatenate(x) for x in zip(*held))
             order = np.argsort(keys, kind="stable")
-            keys, checks = keys[order], checks[order]
+            keys, places = keys[order], places[order]
             firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            return pa.record_batch(
-                [pa.array(keys[firsts].view(np.int64)), pa.array(np.diff(np.append(firsts, len(keys)))), pa.array(docs[order[firsts]]),
-                 pa.array(np.minimum.reduceat(checks, firsts)), pa.array(np.maximum.reduceat(checks, firsts))],
-                names=["key", "times", "doc", "low", "high"],
-            )
+            columns = [keys[firsts].view(np.int64), np.diff(np.append(firsts, len(keys))),
+                       np.minimum.reduceat(places, firsts), np.maximum.reduceat(places, firsts)]
+            # In the order of the texts, neighbours name the same document and compress well.
+            read = np.argsort(order[firsts])
+            return pa.record_batch([pa.array(c[read]) for c in columns], names=["key", "times", "low", "high"])
 
         for batch in batches:
             docs = batch.column("_doc").to_numpy()
@@ -156,8 +159,7 @@ def _count(width: int, bits: int, shorter):
                     known[words] = _in_map(shorter.value, _keys(block, prints, words, width - 1, languages, bits), bits)
                     at = at[known[at] & known[at + 1]]
                 if len(at):
-                    checks = prints.of(block.starts[at], block.ends[at + width - 1], 1) >> np.uint64(33)
-                    held.append((_keys(block, prints, at, width, languages, bits), checks.astype(np.int32), docs[block.rows[at]]))
+                    held.append((_keys(block, prints, at, width, languages, bits), _occurrences(block, prints, at, width, docs[block.rows[at]])))
                     size += len(at)
                 if size >= COUNT_ROWS:
                     yield flush()
@@ -168,6 +170,20 @@ def _count(width: int, bits: int, shorter):
     return run
 
 
+def _listed_texts(in_list):
+    """The texts that may have phrases listed, so that the others aren't moved."""
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_in_map(in_list.value, batch.column("_doc").to_numpy().view(np.uint64), DOC_BITS)))
+
+    return run
+
+
+def _doc_part(column: Column) -> Column:
+    return column.bitwiseAND(F.lit((1 << DOC_BITS) - 1))
+
+
 def _spelled(batch: pa.RecordBatch, block: Block, at: np.ndarray, width: int, keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
     data, starts, ends = block.data, block.starts[at].tolist(), block.ends[at + width - 1].tolist()
     texts = pa.array([data[a:b] for a, b in zip(starts, ends)], pa.binary()).cast(pa.string())
@@ -185,23 +201,26 @@ def _spell(bits: int):
         short = np.uint64(max(0, bits - 20))
         for batch in batches:
             listed = batch.column("_phrases").flatten()
-            widths, all_keys, all_times = (listed.field(c).to_numpy() for c in ("width", "key", "times"))
+            widths, *columns = (listed.field(c).to_numpy() for c in ("width", "key", "times", "low"))
             wanted = []
             for width in range(1, MAX_WORDS + 1):
-                keys, first = np.unique(all_keys[widths == width].view(np.uint64), return_index=True)
+                keys, times, low = (c[widths == width] for c in columns)
+                keys, first = np.unique(keys.view(np.uint64), return_index=True)
                 maybe = np.zeros(1 << 20, dtype=bool)
                 maybe[(keys >> short).astype(np.int64)] = True
-                wanted.append((keys, all_times[widths == width][first], maybe))
+                wanted.append((keys, times[first], low[first] >> DOC_BITS, maybe))
             for block, prints, languages in _blocks(batch):
-                for width, (known, times, maybe) in enumerate(wanted, start=1):
+                for width, (known, times, checks, maybe) in enumerate(wanted, start=1):
                     at = block.phrases(width)
                     keys = _keys(block, prints, at, width, languages, bits)
-                    some = np.flatnonzero(maybe[(keys >> short).astype(np.int64)])
-                    keys, one = np.unique(keys[some], return_index=True)
-                    if len(keys):
+                    some = maybe[(keys >> short).astype(np.int64)]
+                    at, keys = at[some], keys[some]
+                    if len(at):
                         place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                        found = known[place] == keys
-                        yield _spelled(batch, block, at[some[one[found]]], width, keys[found], times[place[found]])
+                        # A rare phrase may share the key of the one that was counted.
+                        found = (known[place] == keys) & (checks[place] == _occurrences(block, prints, at, width, 0) >> DOC_BITS)
+                        keys, one = np.unique(keys[found], return_index=True)
+                        yield _spelled(batch, block, at[found][one], width, keys, times[place[found][one]])
 
     return run
 
@@ -229,23 +248,28 @@ def frequent_phrases(texts: DataFrame, min_times: int = MIN_TIMES, bits: int = 6
     collisions and the same result.
     """
     spark = texts.sparkSession
-    texts = texts.select("lang", "_text", "_doc", F.xxhash64("lang").alias("_language"))
+    texts = texts.select("lang", "_text", _doc_part(F.col("_doc")).alias("_doc"), F.xxhash64("lang").alias("_language"))
     by_width, shorter = [], None
     for width in range(1, MAX_WORDS + 1):
-        counts = texts.mapInArrow(_count(width, bits, shorter), "key long, times long, doc long, low int, high int")
+        counts = texts.mapInArrow(_count(width, bits, shorter), "key long, times long, low long, high long")
         frequent = counts.groupBy("key").agg(
-            F.sum("times").alias("times"), F.min("doc").alias("doc"), F.min("low").alias("low"), F.max("high").alias("high")
+            F.sum("times").alias("times"), F.min("low").alias("low"), F.max("high").alias("high")
         ).where(F.col("times") >= min_times)
         by_width.append(materialise(frequent.withColumn("width", F.lit(width).cast("long")), f"phrases-{width}"))
         shorter = spark.sparkContext.broadcast(_bit_map(by_width[-1], bits))
     keys = reduce(DataFrame.unionByName, by_width)
 
     schema = "width long, key long, lang string, phrase string, times long"
-    listed = keys.where("low = high").groupBy("doc").agg(F.collect_list(F.struct("width", "key", "times")).alias("_phrases"))
-    spelled = texts.join(listed, F.col("_doc") == F.col("doc")).select("lang", "_text", "_language", "_phrases")
+    same = F.shiftright("low", DOC_BITS) == F.shiftright("high", DOC_BITS)
+    listed = materialise(
+        keys.where(same).groupBy(_doc_part(F.col("low")).alias("_doc")).agg(F.collect_list(F.struct("width", "key", "times", "low")).alias("_phrases")),
+        "phrases-listed",
+    )
+    in_list = spark.sparkContext.broadcast(_bit_map(listed.select(F.col("_doc").alias("key")), DOC_BITS))
+    spelled = texts.mapInArrow(_listed_texts(in_list), texts.schema).join(listed, "_doc")
     phrases = spelled.mapInArrow(_spell(bits), schema).dropDuplicates(["width", "key"]).select("lang", "phrase", "times")
 
-    collided = keys.where("low != high").select("width", "key")
+    collided = keys.where(~same).select("width", "key")
     if not collided.isEmpty():
         in_map = spark.sparkContext.broadcast(_bit_map(collided, bits))
         again = texts.mapInArrow(_recount(bits, in_map), schema).groupBy("width", "key", "lang", "phrase").agg(F.sum("times").alias("times"))

@@ -48,7 +48,7 @@ def rows():
     return out + [(503, text(3000), "de")]
 
 
-@pytest.mark.parametrize("size", [40, 300, 1 << 21])
+@pytest.mark.parametrize("size", [40, 300, 1 << 20])
 @pytest.mark.parametrize("width", [1, 2, 3])
 def test_blocks_hold_every_phrase_once(rows, monkeypatch, size, width):
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", size)

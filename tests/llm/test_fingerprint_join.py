@@ -41,7 +41,7 @@ def components(points):
     return groups
 
 
-@pytest.mark.parametrize("block", [1 << 21, 700])
+@pytest.mark.parametrize("block", [1 << 20, 700])
 def test_documents_link_as_all_pairs_do(spark, rows, monkeypatch, block):
     monkeypatch.setattr(word_blocks, "BLOCK_BYTES", block)
     want = [plain_fingerprint(text) for _, text in rows]
