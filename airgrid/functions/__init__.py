@@ -4,6 +4,8 @@ from airgrid.functions.text import strip_unicode_whitespace, UNICODE_WHITESPACE
 from airgrid.functions.time import (
     parse_iso_timestamp,
     iso_time_is_invalid,
+    parse_time,
+    time_is_invalid,
     calendar_parts,
     weekend_flag,
     hour_start,
@@ -28,6 +30,8 @@ __all__ = [
     "UNICODE_WHITESPACE",
     "parse_iso_timestamp",
     "iso_time_is_invalid",
+    "parse_time",
+    "time_is_invalid",
     "calendar_parts",
     "weekend_flag",
     "hour_start",

@@ -5,6 +5,8 @@ depend on the session time zone: the local part is read as a wall time and any
 offset in the text is subtracted explicitly.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,10 +66,30 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     return F.when(text.rlike(FIXED_ISO_PATTERN), _fixed_shape(text)).otherwise(_general_shape(text))
 
 
+def parse_time(col: Column | str, time_format: str | None = None) -> Column:
+    """Parse text in one of Spark's datetime patterns to a UTC ``timestamp_ntz``; invalid or null text gives null.
+
+    Without a pattern the text is ISO 8601.  A pattern without a zone is taken as
+    UTC, and one with a zone or offset is converted to it, whatever the session's zone.
+    """
+    if time_format is None:
+        return parse_iso_timestamp(col)
+    text, pattern = _c(col), time_format
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
+        text, pattern = F.concat(text, F.lit(" +0000")), f"{time_format} Z"
+    seconds = F.unix_micros(F.try_to_timestamp(text, F.lit(pattern))) / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def time_is_invalid(col: Column | str, time_format: str | None = None) -> Column:
+    """True when the text is present but is not a valid time."""
+    text = _c(col)
+    return text.isNotNull() & parse_time(text, time_format).isNull()
+
+
 def iso_time_is_invalid(col: Column | str) -> Column:
     """True when the text is present but is not a valid ISO 8601 time."""
-    text = _c(col)
-    return text.isNotNull() & parse_iso_timestamp(text).isNull()
+    return time_is_invalid(col)
 
 
 def weekend_flag(ts: Column | str) -> Column:

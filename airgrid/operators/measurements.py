@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from airgrid.functions.text import strip_unicode_whitespace
 from airgrid.functions.time import (
     calendar_parts,
-    iso_time_is_invalid,
-    parse_iso_timestamp,
+    parse_time,
+    time_is_invalid,
     weekend_flag,
 )
 from airgrid.functions.values import (
@@ -72,12 +72,15 @@ def _time_columns(ts: Column) -> list[Column]:
     return calendar_parts(ts) + [weekend_flag(ts).alias("is_weekend")]
 
 
-def tag_air(raw: DataFrame) -> DataFrame:
-    """Air rows as measurements plus a ``reject_reason`` column (null when valid)."""
-    ts = parse_iso_timestamp("DTM_UTC")
+def tag_air(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Air rows as measurements plus a ``reject_reason`` column (null when valid).
+
+    Times are ISO 8601, or in the pattern ``time_format``.
+    """
+    ts = parse_time("DTM_UTC", time_format)
     reason = F.concat_ws(
         ",",
-        F.when(iso_time_is_invalid("DTM_UTC"), F.lit("bad_time")),
+        F.when(time_is_invalid("DTM_UTC", time_format), F.lit("bad_time")),
         F.when(reading_value_is_invalid("VALOR"), F.lit("bad_value")),
     )
     timed = raw.select(
@@ -100,9 +103,9 @@ def tag_air(raw: DataFrame) -> DataFrame:
     )
 
 
-def tag_traffic(raw: DataFrame) -> DataFrame:
-    """Traffic rows unpivoted to four measurements each, plus ``reject_reason``."""
-    ts = parse_iso_timestamp("DTM_UTC")
+def tag_traffic(raw: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Traffic rows unpivoted to four measurements each, plus ``reject_reason``; times as in :func:`tag_air`."""
+    ts = parse_time("DTM_UTC", time_format)
     totals = []
     for name, fromto, tofrom in VEHICLE_TOTALS:
         totals.append((count_or_null(fromto) + count_or_null(tofrom)).alias(name))
@@ -113,7 +116,7 @@ def tag_traffic(raw: DataFrame) -> DataFrame:
         strip_unicode_whitespace("UNIDADE").alias("UNIDADE"),
         *totals,
         "source_file", "line_number",
-        F.when(iso_time_is_invalid("DTM_UTC"), F.lit("bad_time")).alias(REASON),
+        F.when(time_is_invalid("DTM_UTC", time_format), F.lit("bad_time")).alias(REASON),
     )
     long = wide.unpivot(
         ["DTM_UTC", "_dtm_text", "LOCAL", "LATITUDE", "LONGITUDE", "UNIDADE",

@@ -1,6 +1,9 @@
 """CSV folder trees bound by header, the CSV export round trip, the serving table."""
 
 import os
+import random
+import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL
 from airgrid.plans import files as FL
 from airgrid.plans import measurements as PM
+from airgrid.sources.csv_tree import parse_csv_lines, read_lines
 from airgrid.sources.tables import TRAFFIC_COUNT_COLUMNS
 from oracle import bag, compare, duck_connection
 
@@ -37,8 +41,48 @@ def test_csv_tree_binds_by_header_name(spark, scratch_dir):
     b = got[("air/2024/late/b.txt", 1)]
     assert (b.VALOR, b.LOCAL, b.LATITUDE, b.LONGITUDE, b.DTM_UTC) == (
         "12,5", 'Praça "B"', 38.72, -9.14, "2024-01-06 00:00:00")
-    rejected = {r.source_file: sorted(r.missing) for r in rejects.collect()}
-    assert rejected == {"air/broken.csv": ["LATITUDE", "LONGITUDE", "PARAMETRO", "UNIDADE"]}
+    assert [tuple(r) for r in rejects.collect()] == [
+        ("air/broken.csv", None, "missing_columns:LATITUDE,LONGITUDE,PARAMETRO,UNIDADE")]
+
+
+def made_up_csv(draw, columns):
+    """Made-up records with quotes, commas and line breaks in fields, and stray quotes inside plain ones."""
+    cells = ["", "a", "b,c", 'say ""x""', "two\nlines", "\n", "\r\n,", 'mid"quote', " pad ", "ü" * 30, "x,\n\n,y"]
+    rows, lines = [], [",".join(columns)]
+    for _ in range(120):
+        row = [draw.choice(cells) for _ in columns]
+        rows.append([c.replace('""', '"') or None for c in row])
+        lines.append(",".join(c if c == 'mid"quote' or not re.search('[",\n]', c) else f'"{c}"' for c in row))
+    return rows, draw.choice(["\n", "\r\n"]).join(lines) + draw.choice(["", "\n"])
+
+
+def test_large_csv_files_are_read_in_chunks(spark, scratch_dir):
+    draw, want = random.Random(8), {}
+    for i in range(6):
+        columns = draw.sample(["A", "B", "C", "EXTRA"], 4)
+        rows, text = made_up_csv(draw, columns)
+        write(f"{scratch_dir}/f{i} {{x}}.csv", text)
+        for n, row in enumerate(rows, start=1):
+            want[f"f{i} {{x}}.csv", n] = tuple(dict(zip(columns, row))[c] for c in "ABC")
+    write(f"{scratch_dir}/open.csv", "A,B,C\n1,2,3\n" + '4,5,"never closed\n' + "7,8,9\n" * 400)
+    write(f"{scratch_dir}/short.csv", "A,B\n" + "1,2\n" * 400)
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for size in ("317b", "1000b", "64m"):
+            for name in names:
+                spark.conf.set(name, size)
+            rows, rejects = parse_csv_lines(read_lines(spark, scratch_dir), ["A", "B", "C"])
+            got = {(r.source_file, r.line_number): (r.A, r.B, r.C) for r in rows.collect()}
+            assert got.pop(("open.csv", 1)) == ("1", "2", "3")
+            # A row of empty fields only is still a row; one without any text is none.
+            assert got == want
+            assert sorted((r.source_file, r.line_number, r.reason) for r in rejects.collect()) == [
+                ("open.csv", 2, "unclosed_quote"), ("short.csv", None, "missing_columns:C")]
+            assert size == "64m" or rows.rdd.getNumPartitions() > 8
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
 
 
 def test_csv_export_reads_back_without_loss(spark, odd_dir, scratch_dir):
@@ -99,11 +143,16 @@ def test_sensor_folders_to_serving_table(spark, scratch_dir):
     write(f"{root}/air/short.csv", "DTM_UTC,LOCAL\n2024-01-06 23:00:00,B\n")
     head = ["DTM_UTC", "LOCAL", "LATITUDE", "LONGITUDE", "UNIDADE", *TRAFFIC_COUNT_COLUMNS]
     write(f"{root}/traffic/t.csv",
-          ",".join(head) + "\n" + ",".join(["2024-01-06 23:00:00", "C", "38.7", "-9.1", "n"] + ["1"] * len(TRAFFIC_COUNT_COLUMNS)) + "\n")
-    serving = FL.load_sensor_folders(spark, root, out).collect()
+          ",".join(head) + "\n" + ",".join(["06/01/2024 23:00", "C", "38.7", "-9.1", "n"] + ["1"] * len(TRAFFIC_COUNT_COLUMNS)) + "\n")
+    written = FL.load_sensor_folders(spark, root, out, traffic=FL.SensorFolder("traffic", "dd/MM/yyyy HH:mm"))
+    assert written == {"measurements": 5, "serving": 5, "quarantine": 2}
+    serving = spark.read.parquet(f"{out}/serving").collect()
     air = [r for r in serving if r.sensor_type == "AIR QUALITY"]
     assert [(r.name, r.value, r.is_weekend) for r in air] == [("Praça\u2028A", 41.5, True)]
+    assert {r.dtm_utc for r in serving} == {datetime(2024, 1, 6, 23)}
     assert len(serving) == 5 and spark.read.parquet(f"{out}/measurements").count() == 5
     assert {r.source_file for r in spark.read.parquet(f"{out}/measurements").collect()} == {"air/x+y z.csv", "traffic/t.csv"}
     bad = {(r.source_file, r.line_number) for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert bad == {("air/x+y z.csv", 2), ("air/short.csv", None)}
+    FL.load_sensor_folders(spark, root, out, traffic=FL.SensorFolder("traffic", "dd/MM/yyyy HH:mm"))
+    assert spark.read.parquet(f"{out}/serving").count() == 10
