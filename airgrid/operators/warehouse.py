@@ -12,6 +12,7 @@ back to a shuffle join when it is not.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from airgrid.functions.time import weekend_flag
 from airgrid.operators.ids import assign_dense_ids, max_id
 from airgrid.operators.readings import MEASUREMENT_KEY, keep_first_value
+from airgrid import session
 from airgrid.session import ensure_checkpoint_dir, path_exists
 from airgrid.sources.tables import (
+    CORRECTION_SCHEMA,
     DATETIME_SCHEMA,
     DISTANCE_SCHEMA,
     FACT_SCHEMA,
@@ -34,6 +37,7 @@ DATETIME = "Datetime"
 PARAMETER = "Parameter"
 FACTS = "Fact_Measurements"
 DISTANCE = "Distance"
+CORRECTIONS = "Fact_Corrections"
 
 SCHEMAS = {
     LOCATION: LOCATION_SCHEMA,
@@ -41,6 +45,7 @@ SCHEMAS = {
     PARAMETER: PARAMETER_SCHEMA,
     FACTS: FACT_SCHEMA,
     DISTANCE: DISTANCE_SCHEMA,
+    CORRECTIONS: CORRECTION_SCHEMA,
 }
 PRIMARY_KEYS = {
     LOCATION: ["location_id"],
@@ -86,24 +91,47 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, name: str) -> bool:
+        self.finish_replacements()
         return path_exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
+        self.finish_replacements()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame, mode: str) -> None:
+    def write(self, name: str, df: DataFrame, mode: str, path: str | None = None) -> None:
         cols = [f.name for f in SCHEMAS[name].fields]
         df.select(*[F.col(c).cast(SCHEMAS[name][c].dataType) for c in cols]).write.mode(mode).parquet(
-            self.path(name)
+            path or self.path(name)
         )
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Overwrite a table with ``df``, which may be derived from the table itself.
+    def replace(self, name: str, df: DataFrame, records: dict[str, DataFrame] | None = None) -> None:
+        """Replace a table by ``df``, which may be derived from the table itself.
 
-        ``df`` is materialised first so the overwrite never reads what it deletes.
+        The new contents are written beside the old, which are then renamed to
+        ``<table>.old-<run>`` and kept.  A run that stops before that rename leaves
+        the table as it was; after it, the next access completes the replacement.
+        ``records`` are rows to append to other tables if the replacement happens,
+        and only then.
         """
-        ensure_checkpoint_dir(self.spark)
-        self.write(name, df.checkpoint(eager=True), "overwrite")
+        if not self.exists(name):
+            raise ValueError(f"no table {name} to replace")
+        run = uuid.uuid4().hex[:12]
+        for table, rows in {**(records or {}), name: df}.items():
+            self.write(table, rows, "errorifexists", f"{self.path(table)}.new-{run}")
+        session.move(self.spark, self.path(name), f"{self.path(name)}.old-{run}")
+        self.finish_replacements()
+
+    def finish_replacements(self) -> None:
+        """Move the new contents and records of replaced tables to their place, if a run left them."""
+        if self.root is None:
+            return
+        staged = session.paths_like(self.spark, f"{self.root}/*.new-*")
+        replaced = session.paths_like(self.spark, f"{self.root}/*.old-*") if staged else []
+        tables = {path.rsplit(".old-", 1)[1]: path.rsplit(".old-", 1)[0] for path in replaced}
+        for path in staged:
+            table, run = path.rsplit(".new-", 1)
+            if run in tables:
+                session.move(self.spark, path, table if table == tables[run] else f"{table}/run={run}")
 
     def append(self, name: str, df: DataFrame) -> None:
         self.write(name, df, "append")
@@ -170,15 +198,20 @@ def batch_facts(measurements: DataFrame) -> DataFrame:
     return keep_first_value(measurements, MEASUREMENT_KEY, "VALOR").drop("source_file", "line_number")
 
 
-def resolve_fact_ids(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
-    """Attach the three member ids to deduplicated facts by null-safe joins."""
+def attach_member_ids(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
+    """Measurements with the ids of their three members, by null-safe joins; those without a member are left out."""
     out = facts
     for dim in DIMENSIONS:
         m = members[dim.table].select(dim.id_col, *dim.natural_key)
         renamed = m.select(dim.id_col, *[F.col(k).alias(f"_{k}") for k in dim.natural_key])
         cond = null_safe_on(out, renamed, dim.measurement_cols, [f"_{k}" for k in dim.natural_key])
         out = out.join(renamed, cond, "inner").drop(*[f"_{k}" for k in dim.natural_key])
-    return out.select(*FACT_KEY, F.col("VALOR").alias("value"), F.col("UNIDADE").alias("unit"))
+    return out
+
+
+def resolve_fact_ids(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
+    """Deduplicated measurements as rows of the fact table."""
+    return attach_member_ids(facts, members).select(*FACT_KEY, F.col("VALOR").alias("value"), F.col("UNIDADE").alias("unit"))
 
 
 # ---------------------------------------------------------------- full build
@@ -217,10 +250,15 @@ def write_star(warehouse: Warehouse, star: dict[str, DataFrame], csv_dir: str |
 
 # ---------------------------------------------------------------- incremental load
 
+def known_members(stored: DataFrame, dim: Dimension) -> DataFrame:
+    """The lowest stored id of each member."""
+    return stored.groupBy(*dim.natural_key).agg(F.min(dim.id_col).alias(dim.id_col))
+
+
 def resolve_members(batch_members: DataFrame, stored: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
     """Batch members with ids: known members keep their lowest stored id, unseen
     ones get max+1.. in natural-key order.  Returns (all members, new members)."""
-    known = stored.groupBy(*dim.natural_key).agg(F.min(dim.id_col).alias("_known_id"))
+    known = known_members(stored, dim).withColumnRenamed(dim.id_col, "_known_id")
     renamed = known.select("_known_id", *[F.col(k).alias(f"_{k}") for k in dim.natural_key])
     cond = null_safe_on(batch_members, renamed, dim.natural_key, [f"_{k}" for k in dim.natural_key])
     matched = batch_members.join(renamed, cond, "left").drop(*[f"_{k}" for k in dim.natural_key])
@@ -375,6 +413,14 @@ def orphan_facts(location: DataFrame, datetime: DataFrame, parameter: DataFrame,
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def orphan_distances(location: DataFrame, distance: DataFrame) -> DataFrame:
+    """Distance pairs that name a missing location, once for each id column that does (null included)."""
+    ids = location.select(F.col("location_id").alias("_id")).distinct()
+    ends = distance.withColumn("missing", F.explode(F.array(F.lit("air_id"), F.lit("traffic_id"))))
+    ends = ends.withColumn("_end", F.when(F.col("missing") == "air_id", F.col("air_id")).otherwise(F.col("traffic_id")))
+    return ends.join(ids, F.col("_end") == F.col("_id"), "left_anti").select("air_id", "traffic_id", "distance", "missing")
+
+
 def cascade_delete(warehouse: Warehouse, location_ids: DataFrame, with_distance: bool = True) -> DataFrame:
     """Delete locations and every fact and distance pair that names one of them.
 

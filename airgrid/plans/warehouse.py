@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgrid.operators import corrections as fixes
 from airgrid.operators import warehouse as wh
+from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL
 from airgrid.plans.measurements import measurements_frame
 from airgrid.session import new_run_dir
 from airgrid.sources.tables import read_table, table_path
@@ -60,6 +62,23 @@ def stored_fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.stored_conflicts(stored_warehouse(spark, data_dir), measurements_frame(spark, data_dir))
 
 
+def late_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts that a later correction file would change, with old and new value."""
+    return fixes.late_corrections(stored_warehouse(spark, data_dir), measurements_frame(spark, data_dir))
+
+
+def star_correction_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Bring the corrections among the measurements of ``data_dir`` into the star at
+    ``warehouse_dir``; return its fact table.  Replaced values go to ``Fact_Corrections``."""
+    warehouse = wh.Warehouse(spark, warehouse_dir)
+    changed = fixes.apply_corrections(warehouse, fixes.late_corrections(warehouse, measurements_frame(spark, data_dir)))
+    log.info("correction load: %d facts changed", changed)
+    return warehouse.table(wh.FACTS)
+
+
+LATE_FACT_CORRECTIONS_SQL = fixes.late_fact_corrections_sql(COMBINED_MEASUREMENTS_SQL)
+
+
 def fact_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts with their location, time and parameter."""
     t = stored_tables(spark, data_dir)

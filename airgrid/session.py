@@ -70,9 +70,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/airgrid-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern such as ``/data/table.*``."""
+    hadoop_path, fs = _file_system(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(hadoop_path) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folders above the target first."""
+    old, fs = _file_system(spark, source)
+    new, _ = _file_system(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))

@@ -99,6 +99,16 @@ DISTANCE_SCHEMA = T.StructType([
     T.StructField("distance", T.DoubleType()),
 ])
 
+CORRECTION_SCHEMA = T.StructType([
+    T.StructField("datetime_id", T.LongType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("parameter_id", T.LongType()),
+    T.StructField("old_value", T.DoubleType()),
+    T.StructField("new_value", T.DoubleType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_number", T.IntegerType()),
+])
+
 TABLE_SCHEMAS = {
     "air_readings": AIR_RAW_SCHEMA,
     "traffic_counts": TRAFFIC_RAW_SCHEMA,

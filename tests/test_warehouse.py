@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from airgrid import session
+from airgrid.operators import corrections as fixes
 from airgrid.operators import warehouse as wh
 from airgrid.operators.ids import assign_dense_ids
 from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL, MEASUREMENT_SCHEMA
@@ -137,3 +140,81 @@ def test_cascade_delete_removes_facts_and_distance_pairs(spark, scratch_dir):
     assert facts == {(1, 1, 1, 1.0, "u"), (1, 99, 1, 2.0, "u")}
     assert [r.location_id for r in w.table(wh.LOCATION).orderBy("location_id").collect()] == [1, 2]
     assert w.table(wh.DISTANCE).count() == 0
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def small_star(spark, root):
+    # Made-up star rows for the test: a repeated fact, an orphan, a null value and a repeated member id.
+    return wh.Warehouse(spark, root).restore_from({
+        wh.LOCATION: spark.createDataFrame(
+            [(5, "A", 38.7, -9.1, "AIR QUALITY"), (4, "A", 38.7, -9.1, "AIR QUALITY"), (6, "B", None, None, "AIR QUALITY")],
+            wh.LOCATION_SCHEMA),
+        wh.DATETIME: spark.createDataFrame([(1, T6, 0, 6, 1, 2024, True)], wh.DATETIME_SCHEMA),
+        wh.PARAMETER: spark.createDataFrame([(1, "NO2", "AIR QUALITY", None), (2, "O3", "AIR QUALITY", "u")], wh.PARAMETER_SCHEMA),
+        wh.FACTS: spark.createDataFrame(
+            [(1, 4, 1, 10.0, "x"), (1, 4, 1, 12.0, "y"), (1, 6, 2, None, None), (1, 4, 2, 7.0, None), (9, 9, 9, 1.0, None)],
+            wh.FACT_SCHEMA),
+    })
+
+
+def made_up_fixes(spark):
+    return measurement_rows(spark, [
+        (T6, "A", 38.7, -9.1, "NO2", None, 11.0, "AIR QUALITY", "air/a-fix.csv", 1),
+        (T6, "A", 38.7, -9.1, "NO2", None, 12.0, "AIR QUALITY", "air/b-fix.csv", 1),
+        (T6, "A", 38.7, -9.1, "NO2", None, 13.0, "AIR QUALITY", "air/b-fix.csv", 2),
+        (T6, "A", 38.7, -9.1, "O3", "u", None, "AIR QUALITY", "air/b-fix.csv", 3),
+        (T6, "B", None, None, "O3", "u", 5.0, "AIR QUALITY", "air/b-fix.csv", 4),
+        (T6, "new", 1.0, 1.0, "O3", "u", 5.0, "AIR QUALITY", "air/b-fix.csv", 5),
+        (T6, "A", 38.7, -9.1, "O3", "u", 99.0, "AIR QUALITY", "air/c.csv", 1),
+    ])
+
+
+CHANGES = [(1, 4, 1, 10.0, 12.0, "air/b-fix.csv", 1), (1, 4, 2, 7.0, None, "air/b-fix.csv", 3),
+           (1, 6, 2, None, 5.0, "air/b-fix.csv", 4)]
+CORRECTED = [(1, 4, 1, 12.0, "x"), (1, 4, 1, 12.0, "y"), (1, 4, 2, None, None), (1, 6, 2, 5.0, None), (9, 9, 9, 1.0, None)]
+
+
+@pytest.mark.parametrize("stop_at", [None, "write 1", "write 2", "move 1", "move 2", "move 3"])
+def test_corrections_survive_a_stop_at_any_step(spark, scratch_dir, monkeypatch, stop_at):
+    small_star(spark, scratch_dir)
+    load = lambda: fixes.apply_corrections(w := wh.Warehouse(spark, scratch_dir), fixes.late_corrections(w, made_up_fixes(spark)))
+    if stop_at:
+        done = {"write": 0, "move": 0}
+
+        def counted(step, action):
+            def run(*args, **kwargs):
+                done[step] += 1
+                if f"{step} {done[step]}" == stop_at:
+                    raise Stopped
+                return action(*args, **kwargs)
+            return run
+
+        with monkeypatch.context() as patch:
+            patch.setattr(wh.Warehouse, "write", counted("write", wh.Warehouse.write))
+            patch.setattr(session, "move", counted("move", session.move))
+            with pytest.raises(Stopped):
+                load()
+    else:
+        assert load() == 3
+    load()
+    w = wh.Warehouse(spark, scratch_dir)
+    assert sorted(map(tuple, w.table(wh.FACTS).collect()), key=str) == sorted(CORRECTED, key=str)
+    record = w.table(wh.CORRECTIONS).select(*wh.SCHEMAS[wh.CORRECTIONS].fieldNames())
+    assert sorted(map(tuple, record.collect()), key=str) == sorted(CHANGES, key=str)
+    assert load() == 0 and w.table(wh.CORRECTIONS).count() == 3
+
+
+def test_corrections_match_expected_sql(spark, odd_dir):
+    missing, extra = compare(jobs.late_fact_corrections(spark, odd_dir), duck_connection(odd_dir), jobs.LATE_FACT_CORRECTIONS_SQL)
+    assert not missing and not extra
+
+
+def test_distance_pairs_name_each_missing_end(spark):
+    # Made-up pairs for the test.
+    locations = spark.createDataFrame([(1,), (1,), (2,)], "location_id long")
+    pairs = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.5), (3, 4, 2.5), (None, 2, 3.5)], wh.DISTANCE_SCHEMA)
+    assert sorted(map(tuple, wh.orphan_distances(locations, pairs).collect()), key=str) == sorted([
+        (1, 3, 1.5, "traffic_id"), (3, 4, 2.5, "air_id"), (3, 4, 2.5, "traffic_id"), (None, 2, 3.5, "air_id")], key=str)
