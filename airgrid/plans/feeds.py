@@ -214,6 +214,11 @@ SELECT file_name, uuid, location_x, location_y, city FROM (
   SELECT *, {_duck_city('location_y', 'location_x')} AS city FROM ({_DUCK_ALERTS}) a) x
 WHERE city IS NOT NULL"""
 
+CITY_ALERTS_SQL = f"""
+SELECT uuid, fetched_at, city FROM (
+  SELECT *, {_duck_city('location_y', 'location_x')} AS city FROM ({_DUCK_ALERTS}) a) x
+WHERE city IS NOT NULL AND fetched_at IS NOT NULL"""
+
 ALERT_TYPE_DAILY_COUNTS_SQL = f"""
 SELECT city, CAST(fetched_at AS DATE) AS fetch_date, type, count(DISTINCT uuid) AS alerts FROM (
   SELECT *, {_duck_city('location_y', 'location_x')} AS city FROM ({_DUCK_ALERTS}) a) x

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgrid.operators import air_index, sensors
 from airgrid.operators import quality as q
 from airgrid.operators import reports as r
 from airgrid.operators.measurements import AIR_QUALITY
 from airgrid.operators.readings import readings
 from airgrid.plans.measurements import measurements_frame, raw_feeds
+from airgrid.session import new_run_dir
 
 
 def air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,23 @@ def sensor_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.position_history(measurements_frame(spark, data_dir))
 
 
+def sensor_registry(spark: SparkSession, data_dir: str, spellings_dir: str | None = None) -> DataFrame:
+    """One row per sensor with its current position; every spelling's registry name goes to ``spellings_dir``."""
+    path = spellings_dir or new_run_dir(spark, "sensor-spellings")
+    sensors.named_spellings(measurements_frame(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return sensors.sensor_registry(spark.read.parquet(path))
+
+
+def hourly_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each air station's index level from its worst pollutant, hour by hour."""
+    return air_index.hourly_index(air_readings(spark, data_dir))
+
+
+def sensor_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air stations by hours above the guideline level, per parameter and month."""
+    return air_index.exposure_ranking(air_readings(spark, data_dir))
+
+
 def sensor_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last reading, rows, positions and parameters per sensor."""
     return q.activity_span(measurements_frame(spark, data_dir))
