@@ -33,7 +33,9 @@ def waze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed files as one table of provider, kind, fetch time, validity and payload."""
-    return snapshot_documents(snapshots(spark, data_dir))
+    return snapshot_documents(snapshots(spark, data_dir)).select(
+        "file_name", "provider", "kind", "fetched_at", "is_valid", "payload"
+    )
 
 
 def land_snapshots(spark: SparkSession, documents: DataFrame, landing_dir: str) -> int:
@@ -214,6 +216,13 @@ SELECT file_name, uuid, location_x, location_y, city FROM (
   SELECT *, {_duck_city('location_y', 'location_x')} AS city FROM ({_DUCK_ALERTS}) a) x
 WHERE city IS NOT NULL"""
 
+LATEST_ALERTS_SQL = f"""
+SELECT uuid, fetched_at AS last_seen, type, subtype, street, reliability, location_x, location_y FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY fetched_at DESC, payload DESC, place) AS rn FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, payload) AS place FROM ({_DUCK_ALERTS}) a) p
+  WHERE uuid IS NOT NULL) x
+WHERE rn = 1"""
+
 CITY_ALERTS_SQL = f"""
 SELECT uuid, fetched_at, city FROM (
   SELECT *, {_duck_city('location_y', 'location_x')} AS city FROM ({_DUCK_ALERTS}) a) x

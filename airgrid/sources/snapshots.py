@@ -10,7 +10,7 @@ invalid rather than raising.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,23 +27,33 @@ def epoch_to_utc(seconds, unit: str = "SECOND"):
     return F.timestamp_add(unit, c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def is_json(col: str):
-    """Whether the whole text is one JSON value.
+def json_value(col: str):
+    """The text as a VARIANT if the whole of it is one JSON value, else null.
 
-    The parser stops after the first value and ignores what follows.  With the
-    text as the first of two items in a list, anything after its value breaks
-    the list or changes its length.
+    The parser stops after the first value and ignores what follows.  So the text
+    is parsed as the first of two items in a list.  The second is the text's own
+    hash, which nothing within the text can forge: whatever follows the value
+    breaks the list or moves the hash from its place.
     """
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col, F.lit(",0]"))), "$", "array<variant>")
-    return F.coalesce(F.size(items) == 2, F.lit(False))
+    digest = F.sha2(F.col(col).cast("binary"), 256)
+    parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), digest, F.lit('"]')))
+    items = F.try_variant_get(parsed, "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == digest), F.get(items, F.lit(0)))
+
+
+def is_json(col: str):
+    """Whether the whole text is one JSON value."""
+    return json_value(col).isNotNull()
 
 
 def snapshot_documents(snapshots: DataFrame) -> DataFrame:
     """Distinct (file_name, payload) with provider, kind, fetch time and validity.
 
     A file listed twice counts once; two different documents sharing a name
-    (two fetches in one second) both stay.
+    (two fetches in one second) both stay.  ``doc`` holds the parsed document, null
+    if the payload is not valid JSON.  An object may repeat a key; the last one counts.
     """
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     docs = snapshots.select("file_name", "payload").distinct()
     epoch = F.regexp_extract("file_name", SNAPSHOT_NAME_PATTERN, 3)
     kind = F.regexp_extract("file_name", SNAPSHOT_NAME_PATTERN, 2)
@@ -53,9 +63,9 @@ def snapshot_documents(snapshots: DataFrame) -> DataFrame:
         F.when(provider != "", provider).alias("provider"),
         F.when(kind != "", kind).alias("kind"),
         F.when(epoch != "", epoch_to_utc(epoch.cast("long"))).alias("fetched_at"),
-        is_json("payload").alias("is_valid"),
         "payload",
-    )
+        json_value("payload").alias("doc"),
+    ).withColumn("is_valid", F.col("doc").isNotNull())
 
 
 def parsed_documents(snapshots: DataFrame, prefix: str) -> DataFrame:
@@ -66,11 +76,10 @@ def parsed_documents(snapshots: DataFrame, prefix: str) -> DataFrame:
     carrying the payload itself through a shuffle.
     """
     docs = snapshot_documents(snapshots.where(F.col("file_name").startswith(prefix)))
-    docs = docs.where("is_valid").withColumn("doc", F.try_parse_json("payload"))
-    from pyspark.sql import Window
-
     same_name = Window.partitionBy("file_name").orderBy("payload")
-    return docs.withColumn("payload_rank", F.dense_rank().over(same_name)).drop("payload", "is_valid")
+    # Filtered after the ranking, so that each document is parsed only once.
+    ranked = docs.withColumn("payload_rank", F.dense_rank().over(same_name))
+    return ranked.where("is_valid").drop("payload", "is_valid")
 
 
 def vget(col, path: str, type_: str):

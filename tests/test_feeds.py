@@ -118,3 +118,13 @@ def test_only_whole_texts_are_json(spark):
              "": False, '{"a":': False}
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "payload string")
     assert {r.payload: r.ok for r in df.select("payload", is_json("payload").alias("ok")).collect()} == {**cases, None: False}
+
+
+def test_validity_holds_for_repeated_keys_and_trailing_text(spark):
+    from airgrid.sources.snapshots import snapshot_documents
+
+    # Made-up payloads; the session's own setting must not matter.
+    cases = {'{"a":1,"a":2}': True, '{"a":1},0] x': False, '{"a":1},"x"]': False, "[]": True, "{}\n\t ": True}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    df = spark.createDataFrame([("waze_response_1.json", k) for k in cases], "file_name string, payload string")
+    assert {r.payload: r.is_valid for r in snapshot_documents(df).select("payload", "is_valid").collect()} == cases
