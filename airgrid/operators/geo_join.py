@@ -95,71 +95,6 @@ def radius_join(
     )
 
 
-def typical_spacing_km(points: DataFrame, pos: tuple[str, str]) -> float:
-    """Mean spacing of points spread over their bounding box (one small aggregate).
-
-    Used only as the first search radius: a good start saves rounds, and any
-    start gives the same answer.
-    """
-    lat, lon = pos
-    row = points.agg(
-        F.count(F.col(lat)).alias("n"), F.min(lat).alias("a"), F.max(lat).alias("b"),
-        F.min(lon).alias("c"), F.max(lon).alias("d"),
-    ).first()
-    if not row["n"]:
-        return 0.0
-    km_lat = (row["b"] - row["a"]) * 111.2
-    mid = math.radians((row["a"] + row["b"]) / 2.0)
-    km_lon = (row["d"] - row["c"]) * 111.2 * max(math.cos(mid), 0.01)
-    area = max(km_lat, 0.001) * max(km_lon, 0.001)
-    return math.sqrt(area / row["n"])
-
-
-def nearest_neighbour(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    start_km: float = 1.0,
-    growth: float = 4.0,
-    left_pos: tuple[str, str] = ("lat", "lon"),
-    right_pos: tuple[str, str] = ("lat", "lon"),
-) -> DataFrame:
-    """For each left row, the right row at the smallest haversine distance
-    (ties: the lowest ``right_key``), as (left_key, right_key, distance_km).
-
-    An expanding-radius search: each round is a grid radius join over the left
-    rows still without a candidate.  A candidate found within radius r is the
-    true nearest, because the true nearest is no farther.  The radius grows
-    until it covers the whole sphere, so every left row with any right row
-    gets its answer.  Only a count per round reaches the driver.
-    """
-    spark = left.sparkSession
-    ensure_checkpoint_dir(spark)
-    pending = left.where(F.col(left_pos[0]).isNotNull() & F.col(left_pos[1]).isNotNull())
-    pending = pending.select(left_key, *left_pos).checkpoint(eager=True)
-    targets = right.select(right_key, *right_pos)
-    half_circumference = math.pi * EARTH_RADIUS_KM
-    found = []
-    radius = max(start_km, typical_spacing_km(targets, right_pos))
-    while True:
-        pairs = radius_join(pending, targets, radius, "haversine", left_pos, right_pos)
-        best = pairs.groupBy(left_key).agg(F.min(F.struct("distance_km", right_key)).alias("_b"))
-        best = best.select(left_key, F.col(f"_b.{right_key}").alias(right_key),
-                           F.col("_b.distance_km").alias("distance_km")).checkpoint(eager=True)
-        found.append(best)
-        if radius >= half_circumference:
-            break
-        pending = pending.join(best.select(left_key), left_key, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        radius = min(radius * growth, half_circumference)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, node_key: str) -> DataFrame:
     """Label every node with the smallest ``node_key`` in its connected component.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.geo import city_of
 from airgrid.operators import warehouse as wh
-from airgrid.operators.geo_join import connected_components, nearest_neighbour, radius_join
+from airgrid.operators.geo_join import connected_components, radius_join
 from airgrid.operators.measurements import AIR_QUALITY, ROAD_TRAFFIC
+from airgrid.operators.nearest import nearest_neighbour
 from airgrid.operators.readings import readings
 from airgrid.plans.files import read_csv, write_csv
 from airgrid.plans.measurements import measurements_frame

@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from airgrid.functions.geo import city_of
-from airgrid.operators.geo_join import connected_components, nearest_neighbour, radius_join
+from airgrid.operators.geo_join import connected_components, radius_join
+from airgrid.operators.nearest import candidate_pairs, nearest_neighbour
 from airgrid.plans import geo as G
 from oracle import compare, duck_connection
 
@@ -137,13 +138,28 @@ def test_components_on_a_long_chain(spark):
     assert got == {(0, n)}
 
 
-def test_typical_spacing_handles_empty_and_single_points(spark):
-    from airgrid.operators.geo_join import typical_spacing_km
-
-    empty = spark.createDataFrame([], "lat double, lon double")
-    one = spark.createDataFrame([(38.7, -9.1), (None, None)], "lat double, lon double")
-    grid = spark.createDataFrame([(38.0 + i * 0.09, -9.0 + j * 0.115) for i in range(10) for j in range(10)],
-                                 "lat double, lon double")
-    assert typical_spacing_km(empty, ("lat", "lon")) == 0.0
-    assert typical_spacing_km(one, ("lat", "lon")) < 0.1
-    assert 8.0 < typical_spacing_km(grid, ("lat", "lon")) < 12.0
+def test_few_pairs_are_compared_however_uneven_the_density(spark):
+    # A town of thousands of sensors, one at (0, 0), a distant town, both poles, the date line, and equal positions.
+    town = points(3000, 6, spread=0.02)
+    far = [(5000 + i, lat, lon) for i, lat, lon in points(1000, 7, lat0=41.1, lon0=-8.6, spread=0.01)]
+    lone = [(9000, 0.0, 0.0), (9001, 90.0, 5.0), (9002, -90.0, 0.0), (9003, 10.0, 180.0), (9004, 10.0, -180.0)]
+    targets = town[:2000] + lone[:4] + [(9100 + i, 38.72, -9.14) for i in range(500)]
+    queries = town[1500:] + far + lone + [(9200 + i, 38.72, -9.14) for i in range(500)] + [(9999, None, 1.0)]
+    left = spark.createDataFrame(queries, "aid long, lat double, lon double")
+    right = spark.createDataFrame(targets, "bid long, t_lat double, t_lon double")
+    pairs = candidate_pairs(left.where("lat is not null").select("lat", "lon").distinct(), right.groupBy("t_lat", "t_lon").agg(F.min("bid").alias("key")))
+    assert pairs.count() < 150 * len(queries)
+    got = {r.aid: (r.bid, r.distance_km) for r in nearest_neighbour(left, right, "aid", "bid", ("lat", "lon"), ("t_lat", "t_lon")).collect()}
+    assert set(got) == {q[0] for q in queries} - {9999}
+    for q in random.Random(1).sample(queries[:-501], 150) + lone:
+        nearest = min(hav(q[1:], t[1:]) for t in targets)
+        assert abs(got[q[0]][1] - nearest) < 1e-6
+    assert got[9200][0] == min(t[0] for t in targets if t[1:] == (38.72, -9.14))
+
+
+def test_no_targets_or_no_points(spark):
+    some = spark.createDataFrame(points(3, 1), "aid long, lat double, lon double")
+    none = some.limit(0)
+    for left, right in ((some, none), (none, some)):
+        right = right.toDF("bid", "t_lat", "t_lon")
+        assert nearest_neighbour(left, right, "aid", "bid", ("lat", "lon"), ("t_lat", "t_lon")).count() == 0
