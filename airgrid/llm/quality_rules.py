@@ -9,7 +9,8 @@ unseen words is judged as well, and symbols anywhere in or between words,
 shouting and table debris show.
 
 The score is the mean log-likelihood ratio per n-gram, so long and short texts
-compare; a document stays if it reaches a fixed threshold.
+compare; a document stays if it reaches a fixed threshold.  Where no trusted
+document is written in the same script, only the fixed rules decide.
 """
 
 from __future__ import annotations
@@ -33,6 +34,16 @@ NGRAM = 3
 PIECE = 32
 # Mean log-likelihood ratio per n-gram below which a document is rejected.
 MIN_RATIO = -1.0
+# The trusted part is counted on at most this many labelled documents, picked by
+# a hash of their ids; the collection is counted whole.
+TRUSTED_DOCUMENTS = 20_000
+# Scripts told apart, as regular expressions for one letter; Latin is the rest.
+SCRIPTS = {
+    "Greek": r"\p{IsGreek}", "Cyrillic": r"\p{IsCyrillic}", "Armenian": r"\p{IsArmenian}", "Hebrew": r"\p{IsHebrew}",
+    "Arabic": r"\p{IsArabic}", "Devanagari": r"\p{IsDevanagari}", "Bengali": r"\p{IsBengali}", "Tamil": r"\p{IsTamil}",
+    "Thai": r"\p{IsThai}", "Georgian": r"\p{IsGeorgian}", "Hangul": r"\p{IsHangul}",
+    "Chinese or Japanese": r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]",
+}
 
 
 def _words(text: Column) -> Column:
@@ -112,6 +123,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return frame.withColumn("base_failed", failed).drop("_body", "_lines")
 
 
+def _script(text: Column, characters: Column) -> Column:
+    """The script of most letters of a text, told by the first that isn't Latin."""
+    others = F.regexp_replace(text, r"[\P{L}\p{IsLatin}]+", "")
+    named = F.coalesce(*[F.when(others.rlike(f"^{letter}"), F.lit(name)) for name, letter in SCRIPTS.items()], F.lit("other"))
+    # Letters of other scripts take two bytes or more; most texts need no closer look.
+    wide = (F.octet_length(text) - F.length(text)) * 2 > characters
+    return F.when(wide & (F.length(others) * 2 > characters), named).otherwise(F.lit("Latin"))
+
+
 def ngram_ratios(docs: DataFrame, trusted: Column, text_col: str = "text") -> DataFrame:
     """One row with the log-likelihood ratio of every bucket, in bucket order."""
     # The outer forms keep Spark from cutting each text again to test for pieces.
@@ -139,26 +159,33 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """``docs`` with the counts of ``measure``, ``mean_ratio`` and ``kept``.
 
     The trusted part is the documents that ``labels`` marks as of good quality
-    and not toxic, in every row it has for them.  Without any, only the fixed
+    and not toxic, in every row it has for them, or ``TRUSTED_DOCUMENTS`` of them.
+    Without any in a document's script, ``mean_ratio`` is 0 and only the fixed
     rules decide.  Columns of ``docs`` with the names of new ones are replaced.
     """
     docs = docs.drop(*COUNTS, "base_failed", "mean_ratio", "kept")
     good = labels.groupBy(F.col("doc_id").alias("_good")).agg(F.min("quality").alias("_q"), F.max("toxic").alias("_t"))
-    good = good.where("_q = 1 and coalesce(_t, 0) = 0").select("_good")
+    good = good.where("_q = 1 and coalesce(_t, 0) = 0 and _good is not null").select("_good")
+    # Few enough to send to every task, so that no text is moved.
+    good = F.broadcast(good.orderBy(F.xxhash64("_good"), "_good").limit(TRUSTED_DOCUMENTS))
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         good, F.col("_id") == F.col("_good"), "left"
     )
     ratios = materialise(ngram_ratios(marked, F.col("_good").isNotNull(), "_text"), "ngram-ratios").scalar()
-    scored = measure(docs, text_col).withColumn("_ratios", ratios)
+    characters = F.length(F.regexp_replace("_text", WHITE_SPACE, ""))
+    trusted = marked.where("_good is not null and _text is not null").select(_script(F.col("_text"), characters).alias("script"))
+    scripts = materialise(trusted.agg(F.collect_set("script").alias("scripts")), "trusted-scripts").scalar()
+    scored = measure(docs, text_col).withColumns({"_ratios": ratios, "_scripts": scripts})
+    known = F.array_contains("_scripts", _script(F.col(text_col), F.col("word_chars")))
     total = F.aggregate(_pieces(F.col("_words")), F.lit(0.0), lambda s, piece: F.aggregate(
         _starts(piece), s, lambda t, start: t + F.get(F.col("_ratios"), _bucket(piece, start))
     ))
     # Every character starts one n-gram, and so does every space between words.
-    mean = F.when(F.col("n_words") > 0, total / (F.col("word_chars") + F.col("n_words") - 1)).otherwise(F.lit(0.0))
+    mean = F.when((F.col("n_words") > 0) & known, total / (F.col("word_chars") + F.col("n_words") - 1)).otherwise(F.lit(0.0))
     judged = scored.withColumn("mean_ratio", mean).withColumn(
         "kept", ~F.col("base_failed") & (F.col("mean_ratio") >= MIN_RATIO)
     )
-    return settled(judged.drop("_words", "_ratios"), [*COUNTS, "base_failed", "mean_ratio", "kept"])
+    return settled(judged.drop("_words", "_ratios", "_scripts"), [*COUNTS, "base_failed", "mean_ratio", "kept"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,18 @@ def test_symbols_anywhere_in_words_are_rejected(spark, debris):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(60))
 
 
+def test_clean_text_in_an_unlabelled_script_is_kept(spark):
+    # Made-up words in four scripts; only Latin and Greek ones are labelled as good.
+    draw = random.Random(8)
+    syllables = {0: ["ka", "lo", "mi", "ten"], 1: ["κα", "λο", "μι", "τεν"], 2: ["ка", "ло", "ми", "тен"], 3: ["水", "山の", "火", "カ"]}
+    text = lambda kind: " ".join("".join(draw.choice(syllables[kind]) for _ in range(4)) for _ in range(120))
+    rows = [(100 * kind + i, text(kind)) for kind in syllables for i in range(30)]
+    bad = [(900 + i, " ".join("#$%" + w for w in text(i % 2).split())) for i in range(6)]
+    labels = spark.createDataFrame([(100 * k + i, 1, 0) for k in (0, 1) for i in range(20)], "doc_id long, quality int, toxic int")
+    judged = quality_rules.judge(spark.createDataFrame(rows + bad, "doc_id long, text string"), labels)
+    assert {r.doc_id for r in judged.where("kept").collect()} == {r[0] for r in rows}
+
+
 def test_every_ngram_is_counted_once(spark):
     texts = ["a", "ab cd", "x" * 31, "y" * 32, "z" * 33, "long" * 50 + " ü€😀 " + "words " * 40]
     df = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("piece", F.explode(quality_rules._pieces(F.split("text", " +"))))
