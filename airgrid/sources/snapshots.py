@@ -38,7 +38,14 @@ def json_value(col: str):
     digest = F.sha2(F.col(col).cast("binary"), 256)
     parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(',"'), digest, F.lit('"]')))
     items = F.try_variant_get(parsed, "$", "array<variant>")
-    return F.when((F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == digest), F.get(items, F.lit(0)))
+    # Named once in a list of its own, so that the text is parsed once however often its items are used.
+    once = F.array(F.struct(items.alias("items"), digest.alias("digest")))
+
+    def whole(parsed):
+        last = F.try_variant_get(F.get(parsed["items"], F.lit(1)), "$", "string")
+        return F.when((F.size(parsed["items"]) == 2) & (last == parsed["digest"]), F.get(parsed["items"], F.lit(0)))
+
+    return F.get(F.transform(once, whole), F.lit(0))
 
 
 def is_json(col: str):
