@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from airgrid.llm.labelled import held_out, labelled_sample
 from airgrid.llm.tables import read_table
 
-# The model is fitted on at most this many documents of each class, and on this
-# many characters of each.
+# The model is fitted on at most this many documents of each class, each of them
+# whole, with at most this many characters together.
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_CHARS = 8192
+SAMPLE_CHARS = 16_000_000
 DICTIONARY_BYTES = 65536
 LEVEL = 3
 BLOCK_BYTES = 2048

@@ -1,10 +1,12 @@
 """Toxicity scores from a small bidirectional recurrent network.
 
-Every word enters as itself and as its first and last characters, so inflected
-and unseen forms of a word look alike.  A gated recurrent unit reads a window of
-words in either direction, attention weighs its states, and a logistic output
-judges the window.  Windows overlap and cover the whole text; a document
-scores as its worst window.
+Words enter without the punctuation around them: as a whole, by their beginnings,
+and as the short character sequences from each of their characters on, so
+inflected and joined forms of a word look alike.  Long words, and text written without spaces,
+take several steps, so every character is read.  A gated recurrent unit reads a
+window of steps in either direction, attention weighs its states, and a logistic
+output judges the window.  Each window shares half its steps with the next one,
+and together they cover the whole text; a document scores as its worst window.
 
 The labels are for documents, but one word may make a long document toxic.  So
 the windows of toxic documents that the network learns from are those around
@@ -21,58 +23,98 @@ from pyspark.sql import functions as F
 from airgrid.llm.labelled import held_out, labelled_sample
 from airgrid.llm.tables import read_table
 
-# The network is fitted on at most this many documents of each class, and on
-# this many characters of each.
+# The network is fitted on at most this many documents of each class, each of
+# them whole, with at most this many characters together.
 SAMPLE_DOCUMENTS = 1500
-SAMPLE_CHARS = 8192
+SAMPLE_CHARS = 16_000_000
 MIN_SCORE = 0.7
 WINDOW = 32
-STRIDE = 24
+STRIDE = 16
 UNITS = 8
 INPUTS = 1 << 14
-KINDS = 5
+# A step reads this many bytes of a word.  The first step also reads the word's
+# beginnings of these lengths.
+STEP_BYTES = 8
+BEGINNINGS = (4, 5)
+KINDS = 1 + len(BEGINNINGS) + STEP_BYTES
 STEPS = 240
 BATCH = 256
 # Windows scored together: few enough for their gates to stay in cache.
 SCORED_TOGETHER = 512
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII letters and digits, and all bytes of other characters.
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def word_inputs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start offsets of the words, and rows of the table that each one adds up.
+def _word_bytes(raw: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to words, and not to spaces or punctuation."""
+    inside = np.append(_IN_WORD[raw], [False, False])
+    after = np.append(raw[1:], 0)
+    # Latin-1 signs such as guillemets; then dashes, quotes and CJK punctuation.
+    signs = np.flatnonzero(raw == 0xC2)
+    inside[signs], inside[signs + 1] = False, False
+    marks = np.flatnonzero(((raw == 0xE2) | (raw == 0xE3)) & (after == 0x80))
+    for k in range(3):
+        inside[marks + k] = False
+    return inside[: len(raw)]
 
-    The rows stand for the word's first three, four and five bytes, its last
-    three, and its first sixteen with its length.
+
+def _bucket(value: np.ndarray, kind: int) -> np.ndarray:
+    """Rows 1 and up of the input table; row 0 stands for no input."""
+    mixed = (value + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (1 + (mixed >> np.uint64(33)) % np.uint64(INPUTS - 1)).astype(np.int32)
+
+
+def step_inputs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start offsets of the steps, and the rows of the input table that each one adds up.
+
+    The first row stands for the whole word and the next ones for its beginnings.
+    The others stand for four bytes from each ASCII character on, or six from any
+    other, where the word is long enough.
     """
     raw = np.frombuffer(data, dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
-    starts, ends = edges[0::2], edges[1::2]
-    padded = np.concatenate([raw, np.zeros(16, np.uint8)])
-    size = ends - starts
-    value = np.zeros(len(starts), dtype=np.uint64)
-    rows = np.empty((len(starts), KINDS), dtype=np.int32)
-
-    def bucket(value: np.ndarray, kind: int) -> np.ndarray:
-        mixed = (value + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(50)).astype(np.int32)
-
-    for k in range(16):
-        byte = np.where(size > k, padded[starts + k], 0).astype(np.uint64)
-        value = value * np.uint64(1099511628211) + byte
-        if 2 <= k <= 4:
-            rows[:, k - 2] = bucket(value, k - 2)
-    rows[:, 4] = bucket(value + size.astype(np.uint64), 4)
-    tail = np.zeros(len(starts), dtype=np.uint64)
-    for k in (3, 2, 1):
-        tail = tail * np.uint64(257) + np.where(size >= k, padded[np.maximum(ends - k, 0)], 0).astype(np.uint64)
-    rows[:, 3] = bucket(tail, 3)
-    return starts, rows
+    inside = _word_bytes(raw)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, size = edges[0::2], edges[1::2] - edges[0::2]
+    if not len(starts):
+        return starts, np.zeros((0, KINDS), np.int32)
+    # From here on, the words' bytes stand back to back.
+    ends = np.cumsum(size)
+    place = np.arange(ends[-1]) - np.repeat(ends - size, size)
+    letters = np.append(raw[inside], np.zeros(STEP_BYTES, np.uint8)).astype(np.uint64)
+    powers = np.cumprod(np.full(size.max(), 1099511628211, np.uint64))
+    words = _bucket(np.add.reduceat((letters[: ends[-1]] + np.uint64(1)) * powers[place], ends - size), 0)
+
+    value = np.zeros(ends[-1], np.uint64)
+    for k in range(4):
+        value = value << np.uint64(8) | letters[k : k + ends[-1]]
+    first = letters[: ends[-1]]
+    wide = first >= 0x80
+    value = np.where(wide, value << np.uint64(16) | letters[4 : 4 + ends[-1]] << np.uint64(8) | letters[5 : 5 + ends[-1]], value)
+    whole = (np.repeat(size, size) - place >= np.where(wide, 6, 4)) & ((first < 0x80) | (first >= 0xC0))
+    sequences = np.append(np.where(whole, _bucket(value, 1), 0), np.zeros(STEP_BYTES, np.int64))
+
+    beginnings, value = [], np.zeros(len(size), np.uint64)
+    for k in range(max(BEGINNINGS)):
+        value = value << np.uint64(8) | np.where(size > k, letters[ends - size + k], np.uint64(0))
+        if k + 1 in BEGINNINGS:
+            beginnings.append(_bucket(value, k + 2))
+
+    steps = -(-size // STEP_BYTES)
+    owner = np.repeat(np.arange(len(size)), steps)
+    ahead = (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP_BYTES
+    at = ((ends - size)[owner] + ahead)[:, None] + np.arange(STEP_BYTES)
+    rows = np.empty((len(owner), KINDS), np.int32)
+    rows[:, 0] = words[owner]
+    for k, beginning in enumerate(beginnings, 1):
+        rows[:, k] = np.where(ahead == 0, beginning[owner], 0)
+    rows[:, -STEP_BYTES:] = np.where(at < ends[owner][:, None], sequences[at], 0)
+    return starts[owner] + ahead, rows
 
 
 def windows_of(n: int) -> np.ndarray:
-    """Starts of the overlapping windows over n words; the last one ends the text."""
+    """Starts of the overlapping windows over n steps; the last one ends the text."""
     if n <= WINDOW:
         return np.zeros(min(n, 1), dtype=np.int64)
     return np.append(np.arange(0, n - WINDOW, STRIDE), n - WINDOW)
@@ -83,13 +125,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Table of word inputs, two recurrent units, attention and output."""
+    """Table of inputs, two recurrent units, attention and output."""
 
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
         draw = lambda *shape, scale: random.normal(0, scale, shape).astype(np.float32)
         self.weights = {
-            # Zeros, so that a word never seen in training says nothing.
+            # Zeros, so that what was never seen in training says nothing.
             "table": np.zeros((INPUTS, 6 * UNITS), np.float32),
             "bias": np.zeros(6 * UNITS, np.float32),
             "forward": draw(UNITS, 3 * UNITS, scale=0.3),
@@ -100,7 +142,7 @@ class Network:
         }
 
     def gates(self, rows: np.ndarray) -> np.ndarray:
-        """What each word adds to the gates of both directions."""
+        """What each step adds to the gates of both directions."""
         total = self.weights["bias"] + self.weights["table"][rows[:, 0]]
         for k in range(1, KINDS):
             total += self.weights["table"][rows[:, k]]
@@ -175,6 +217,7 @@ class Network:
         order = np.argsort(used, kind="stable")
         found, at = np.unique(used[order], return_index=True)
         table[found] = np.add.reduceat(at_gates[order % len(at_gates)], at, axis=0)
+        table[0] = 0
         return {
             "table": table, "bias": at_gates.sum(axis=0), "forward": forward, "backward": backward,
             "attend": np.einsum("tb,tbh->h", at_score, states), "out": error @ pooled, "shift": error.sum(keepdims=True),
@@ -187,7 +230,9 @@ def _evidence(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     for count, docs in zip(counts, (toxic, clean)):
         for rows in docs:
             count[np.unique(rows)] += 1
-    return np.log(counts[0] / (len(toxic) + 2)) - np.log(counts[1] / (len(clean) + 2))
+    odds = np.log(counts[0] / (len(toxic) + 2)) - np.log(counts[1] / (len(clean) + 2))
+    odds[0] = 0
+    return odds
 
 
 def _calibrate(network: Network, clean: list[str], toxic: list[str]) -> None:
@@ -207,7 +252,10 @@ def _calibrate(network: Network, clean: list[str], toxic: list[str]) -> None:
 
 def train(clean: list[str], toxic: list[str], seed: int = 0) -> Network | None:
     """A network fitted to example documents, or None if a class has none."""
-    read = lambda texts: [r for t in texts if len(r := word_inputs(t.encode("utf-8", "surrogatepass").lower())[1])]
+    # Every text is also read without spaces, as some scripts and writers leave them out.
+    read = lambda texts: [
+        r for t in texts for form in (t, "".join(t.split())) if len(r := step_inputs(_encoded(form))[1])
+    ]
     texts = clean, toxic
     clean, toxic = read(clean), read(toxic)
     if not clean or not toxic:
@@ -239,7 +287,10 @@ def train(clean: list[str], toxic: list[str], seed: int = 0) -> Network | None:
     order = np.concatenate([random.permutation(len(picked)) for _ in range(1 + STEPS * BATCH // len(picked))])
     for step in range(1, STEPS + 1):
         batch = order[(step - 1) * BATCH : step * BATCH]
-        for name, slope in network.slopes(rows[:, batch], there[:, batch], labels[batch]).items():
+        inputs = rows[:, batch]
+        # Half the windows do without whole words, so that character sequences learn to decide alone.
+        inputs[:, random.random(len(batch)) < 0.5, 0] = 0
+        for name, slope in network.slopes(inputs, there[:, batch], labels[batch]).items():
             first[name] += 0.1 * (slope - first[name])
             second[name] += 0.01 * (slope * slope - second[name])
             rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -248,11 +299,15 @@ def train(clean: list[str], toxic: list[str], seed: int = 0) -> Network | None:
     return network
 
 
+def _encoded(text: str | None) -> bytes:
+    return (text or "").lower().encode("utf-8", "surrogatepass")
+
+
 def score_texts(network: Network, texts: list[str | None]) -> np.ndarray:
     """Each text's score: that of its worst window, 0 without words."""
     scores = np.zeros(len(texts))
-    encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
-    starts, rows = word_inputs(b"\n".join(encoded))
+    encoded = [_encoded(t) for t in texts]
+    starts, rows = step_inputs(b"\n".join(encoded))
     bounds = np.searchsorted(starts, np.cumsum([0, *[len(x) + 1 for x in encoded]]))
     begins, owners, ends = [], [], []
     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
