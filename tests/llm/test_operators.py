@@ -216,6 +216,30 @@ def test_exact_search_matches_brute_force(spark):
     assert vector_search.nearest(table.limit(0), table).count() == 0
 
 
+def test_search_below_full_reach_finds_nearly_all():
+    random_ = np.random.default_rng(4)
+    centres = random_.normal(0, 1, (60, 64))
+    for vectors in (
+        centres[random_.integers(60, size=4000)] + random_.normal(0, 0.35, (4000, 64)),
+        random_.normal(0, 1, (4000, 64)) * random_.lognormal(0, 1, (4000, 1)),
+        random_.normal(0, 1, (4000, 4)),
+    ):
+        ids = np.arange(len(vectors))
+        asked = ids[::40]
+        far = ((vectors[asked][:, None] - vectors) ** 2).sum(axis=2)
+        far[np.arange(len(asked)), asked] = np.inf
+        want = np.argsort(far, axis=1)[:, :10]
+        found = vector_search.Search(ids, vectors, asked, vectors[asked], 10, vector_search.REACH).best
+        assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(want, found)]) >= 0.95
+
+
+def test_repeated_vector_ids_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(0, [0.0, 1.0]), (1, [1.0, 1.0]), (2, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = vector_search.nearest(table, table.where("id = 0"), 3).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(1, 1, 1.0), (2, 2, 2.0), (3, 3, 3.0)]
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark, docs, nothing):
     # Made-up contact data and credentials for the test.
     text = "Write to Frau Anna Berg, anna.b@mail.example.org or +1 (212) 555-0147, from 10.1.2.3. password=ab12cd34ef"
