@@ -21,11 +21,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = shingle_join.link_documents(docs).where("doc_id = component_id or doc_id is null").select(
-        F.col("doc_id").alias("_kept")
-    )
-    return docs.join(groups.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each group of near copies.
+
+    Rows are told apart by their place in the stored table, not by doc_id, so
+    of rows that repeat an id or have none, only copies go.  Documents without
+    words are copies of nothing and all stay.
+    """
+    # The files don't change, so each read numbers their rows alike.
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = shingle_join.link_documents(numbered, id_col="_row")
+    return numbered.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
