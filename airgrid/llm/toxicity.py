@@ -39,6 +39,9 @@ BEGINNINGS = (4, 5)
 KINDS = 1 + len(BEGINNINGS) + STEP_BYTES
 STEPS = 240
 BATCH = 256
+# Characters read together.  Longer texts are read in pieces cut at spaces, so
+# memory doesn't grow with them.
+PIECE_CHARS = 1 << 18
 # Windows scored together: few enough for their gates to stay in cache.
 SCORED_TOGETHER = 512
 
@@ -303,8 +306,34 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "surrogatepass")
 
 
+def _pieces(text: str):
+    at = 0
+    while len(text) - at > PIECE_CHARS:
+        end = at + PIECE_CHARS
+        cut = text.rfind(" ", at + PIECE_CHARS // 2, end) + 1 or end
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
 def score_texts(network: Network, texts: list[str | None]) -> np.ndarray:
     """Each text's score: that of its worst window, 0 without words."""
+    scores = np.zeros(len(texts))
+    owners, waiting, size = [], [], 0
+    for i, text in enumerate(texts):
+        for piece in _pieces(text or ""):
+            if waiting and size + len(piece) > PIECE_CHARS:
+                np.maximum.at(scores, owners, _score_together(network, waiting))
+                owners, waiting, size = [], [], 0
+            owners.append(i)
+            waiting.append(piece)
+            size += len(piece)
+    if waiting:
+        np.maximum.at(scores, owners, _score_together(network, waiting))
+    return scores
+
+
+def _score_together(network: Network, texts: list[str]) -> np.ndarray:
     scores = np.zeros(len(texts))
     encoded = [_encoded(t) for t in texts]
     starts, rows = step_inputs(b"\n".join(encoded))

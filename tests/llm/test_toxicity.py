@@ -46,3 +46,11 @@ def test_texts_without_words_score_nothing(network):
     assert toxicity.score_texts(network, [None, "", " \n", "...!?", "«»"]).tolist() == [0] * 5
     assert toxicity.step_inputs(b"")[1].shape == (0, toxicity.KINDS)
     assert toxicity.score_texts(network, [None, "x" * 300_000, "fine"]).shape == (3,)
+
+
+def test_long_texts_are_read_to_their_end(network):
+    draw = random.Random(3)
+    clean = text(draw, n=80_000)
+    assert len(clean) > 2 * toxicity.PIECE_CHARS
+    scores = toxicity.score_texts(network, ["fine", clean + " vermin", "x" * 600_000 + " vermin", None])
+    assert scores[1] >= toxicity.MIN_SCORE and scores[2] >= toxicity.MIN_SCORE and scores[3] == 0
