@@ -9,20 +9,27 @@ at 1 the search is exact, below 1 it skips halves that are unlikely to help.
 
 Queries travel in blocks.  Each block meets each shard once, and the shards'
 results are merged per query, so no task holds all vectors or all queries.
+Shards grow with the table up to a fixed size in memory: every query goes to
+every shard, so few large shards move less than many small ones.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airgrid.llm.tables import materialise, read_table
+from airgrid.llm.tables import read_table
 
 NEIGHBOURS = 10
+# Tables are cut into shards of 8,192 vectors, up to 128 of them; then shards grow to 64 MB of numbers.
 SHARD_VECTORS = 8192
-QUERY_BLOCK = 2048
+USUAL_SHARDS = 128
+SHARD_BYTES = 1 << 26
+# Queries that search a tree together.
+QUERIES_AT_ONCE = 2048
 LEAF_VECTORS = 256
 # Recall stays above 0.95 on clustered and evenly spread vectors, and on vectors of very uneven length.
 REACH = 0.85
@@ -55,10 +62,10 @@ def build_tree(vectors: np.ndarray, leaf: int = LEAF_VECTORS, seed: int = 0) ->
 class Search:
     """The k nearest rows of one shard for a block of queries."""
 
-    def __init__(self, ids, vectors, query_ids, queries, k: int, reach: float):
+    def __init__(self, ids, vectors, query_ids, queries, k: int, reach: float, tree=None):
         self.ids, self.vectors, self.query_ids, self.queries = ids, vectors, query_ids, queries
         self.k, self.reach = k, reach
-        self.order, nodes = build_tree(vectors)
+        self.order, nodes = tree or build_tree(vectors)
         self.nodes = {(first, last): (vantage, radius, middle) for vantage, radius, first, middle, last in nodes}
         self.far = np.full((len(queries), k), np.inf)
         self.best = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -100,34 +107,40 @@ class Search:
         self.far[who[touched]], self.best[who[touched]] = far[keep], ids[keep]
 
 
-def _pack(rows: DataFrame, key: str, groups: int, label: str) -> DataFrame:
-    """Rows of (id, vector) gathered into ``groups`` blocks of about equal size."""
-    block = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias(key)
-    return rows.select(block, "id", "vector").groupBy(key).agg(F.collect_list(F.struct("id", "vector")).alias(label))
-
-
-def _matrix(cells: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    cells = cells.values
-    ids, vectors = cells.field("id").to_numpy(), cells.field("vector")
+def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids, vectors = table["id"].to_numpy(), table["vector"].combine_chunks()
     return ids, vectors.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
 
 
 def _search(k: int, reach: float):
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, vectors = _matrix(batch.column("rows")[i])
-                query_ids, queries = _matrix(batch.column("queries")[i])
-                found = Search(ids, vectors, query_ids, queries, k, reach)
+    def run(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if rows.num_rows and asked.num_rows:
+            (ids, vectors), (query_ids, queries) = _matrix(rows), _matrix(asked)
+            tree = build_tree(vectors)
+            for at in range(0, len(queries), QUERIES_AT_ONCE):
+                some = slice(at, at + QUERIES_AT_ONCE)
+                found = Search(ids, vectors, query_ids[some], queries[some], k, reach, tree)
                 there = np.isfinite(found.far)
-                yield pa.record_batch(
-                    [pa.array(np.repeat(query_ids, there.sum(axis=1))), pa.array(found.best[there]), pa.array(found.far[there])],
-                    names=["query_id", "vec_id", "score"],
-                )
+                parts.append((np.repeat(query_ids[some], there.sum(axis=1)), found.best[there], found.far[there]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts)))))
 
     return run
 
 
+def _dealt(rows: DataFrame, own: str, groups: int, other: str, copies: int, tasks: int):
+    """Rows dealt to one of ``groups`` by their id, and copied to each of the other side's groups."""
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias(own)
+    copied = rows.select("id", "vector", group, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
+    return copied.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+
+def _numbers(table: DataFrame) -> Column:
+    """The vectors in double precision, or as they are if stored in single precision."""
+    single = table.schema["vector"].dataType == T.ArrayType(T.FloatType())
+    return F.col("vector") if single else F.col("vector").cast("array<double>").alias("vector")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach: float = REACH) -> DataFrame:
     """query_id, rank, vec_id and score of each query's nearest vectors.
 
@@ -143,19 +156,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
         F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         & F.exists("vector", lambda x: x != 0), F.lit(False)
     )
-    vectors, queries = (t.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).where(sound) for t in (vectors, queries))
+    vectors, queries = (t.select(F.col("id").cast("long"), _numbers(t)).where(sound) for t in (vectors, queries))
     usual = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors, queries = (
         t.where(F.size("vector") == usual["n"]).groupBy("id").agg(F.min("vector").alias("vector")) for t in (vectors, queries)
     )
-    shards = -(-usual["count"] // SHARD_VECTORS)
-    blocks = -(-max(1, queries.count()) // QUERY_BLOCK)
-    index = materialise(_pack(vectors, "shard", shards, "rows"), "vector-shards")
-    asked = _pack(queries, "block", blocks, "queries").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = index.join(asked, "shard").select("rows", "queries").repartition(shards * blocks)
-    found = found.mapInArrow(_search(k, reach), "query_id long, vec_id long, score double")
+    most = max(SHARD_VECTORS, SHARD_BYTES // (8 * usual["n"]))
+    shards = max(-(-usual["count"] // most), min(USUAL_SHARDS, -(-usual["count"] // SHARD_VECTORS)))
+    blocks = -(-max(1, queries.count()) // most)
+    # Both sides are dealt out by key, so neither the vectors nor the copied queries pass through Spark's driver.
+    index = _dealt(vectors, "shard", shards, "block", blocks, shards * blocks)
+    asked = _dealt(queries, "block", blocks, "shard", shards, shards * blocks)
+    found = index.cogroup(asked).applyInArrow(_search(k, reach), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -233,6 +233,19 @@ def test_search_below_full_reach_finds_nearly_all():
         assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(want, found)]) >= 0.95
 
 
+def test_search_neither_broadcasts_nor_makes_a_task_for_each_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", 10)
+    monkeypatch.setattr(vector_search, "USUAL_SHARDS", 4)
+    monkeypatch.setattr(vector_search, "SHARD_BYTES", 50 * 16)
+    table = spark.range(200).select("id", F.array(F.col("id") * 1.0, F.lit(1.0)).alias("vector"))
+    found = vector_search.nearest(table, table, 2, 1.0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Four shards meet four blocks of queries.
+    assert "Broadcast" not in plan and plan.count("REPARTITION_BY_NUM") == plan.count(", 16), REPARTITION_BY_NUM") == 2
+    got = {(r.query_id, r.rank): r.vec_id for r in found.collect()}
+    assert len(got) == 400 and all(got[i, 1] == i - 1 and got[i, 2] == i + 1 for i in range(1, 199))
+
+
 def test_repeated_vector_ids_count_once(spark):
     rows = [(i, [float(i), 1.0]) for i in range(6)] + [(0, [0.0, 1.0]), (1, [1.0, 1.0]), (2, [9.0, 9.0])]
     table = spark.createDataFrame(rows, "id long, vector array<double>")
