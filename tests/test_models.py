@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from airgrid.operators.models import robust_anomalies
+from airgrid.operators.models import next_hour_forecast, robust_anomalies
 from airgrid.operators.reports import ALL_READINGS_SQL
 from airgrid.plans import geo as G
 from airgrid.plans import models as M
@@ -68,6 +68,19 @@ def test_pm10_forecast_beats_last_value(spark, odd_dir):
     assert mae <= persistence
 
 
+def test_forecast_needs_no_broadcast_and_only_the_hour_before(spark):
+    # A made-up series with gaps, for a named station and one without a name.
+    hours = [h for h in range(240) if h % 50 != 7]
+    rows = [(name, h, 10.0 + h % 24 + k) for k, name in enumerate(("a", None)) for h in hours]
+    hourly = spark.createDataFrame(rows, "LOCAL string, h int, x double").select(
+        "LOCAL", F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, h)").alias("hour_start"), "x")
+    pred = next_hour_forecast(hourly)
+    assert "Broadcast" not in pred._jdf.queryExecution().executedPlan().toString()
+    want = {(name, h) for name in ("a", None) for h in hours if h >= 192 and h - 1 in hours}
+    first = spark.sql("select timestamp_ntz'2024-01-01 00:00:00'").first()[0]
+    assert {(r.LOCAL, int((r.hour_start - first).total_seconds() // 3600)) for r in pred.collect()} == want
+
+
 def test_zones_cover_every_station(spark, odd_dir):
     zones = M.sensor_zone_clustering(spark, odd_dir, k=4).collect()
     assert zones and {z.zone for z in zones} <= {0, 1, 2, 3}
