@@ -104,7 +104,8 @@ def linked_points(points: DataFrame) -> DataFrame:
         f" or (b.step < {_NO_STEP} and (a.step div 2 < b.step div 2 or (a.step div 2 = b.step div 2 and a.step != b.step)))"
     )
     near = F.bit_count(F.col("a.point").bitwiseXOR(F.col("b.point"))) <= MAX_DIFFERENCE
-    met = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.point") < F.col("b.point")) & near & once)
+    # Spark sizes the cells by the points they come from, some fifty times too small, and would send them all to every task.
+    met = a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.point") < F.col("b.point")) & near & once)
     return met.select(F.col("a.point").alias("src"), F.col("b.point").alias("dst"))
 
 

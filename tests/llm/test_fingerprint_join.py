@@ -66,3 +66,8 @@ def test_every_close_pair_meets_exactly_once(spark):
     want = [(a, b) for i, a in enumerate(signed) for b in signed[i + 1 :] if bin((a ^ b) & (1 << 64) - 1).count("1") <= 2]
     got = linked_points(spark.createDataFrame([(p,) for p in signed], "point long"))
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_cells_are_not_broadcast(spark):
+    plan = linked_points(spark.range(100).select(F.col("id").alias("point")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
