@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.session import new_run_dir
+from airgrid import session
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,15 +13,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
-    """The rows written once to the shared work folder and read back.
-
-    Later steps then start from files, so a lost executor costs a reread and
-    not a recomputation.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, f"llm-{label}")
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """The rows written once to the shared work folder and read back."""
+    return session.materialise(df, f"llm-{label}")
 
 
 def settled(df: DataFrame, columns: list[str]) -> DataFrame:

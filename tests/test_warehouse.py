@@ -218,3 +218,18 @@ def test_distance_pairs_name_each_missing_end(spark):
     pairs = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.5), (3, 4, 2.5), (None, 2, 3.5)], wh.DISTANCE_SCHEMA)
     assert sorted(map(tuple, wh.orphan_distances(locations, pairs).collect()), key=str) == sorted([
         (1, 3, 1.5, "traffic_id"), (3, 4, 2.5, "air_id"), (3, 4, 2.5, "traffic_id"), (None, 2, 3.5, "air_id")], key=str)
+
+
+def few_measurements(spark):
+    # Made-up measurements of one station, the second hour sent twice.
+    return measurement_rows(spark, [
+        (T6 + dt.timedelta(hours=hour), "a", 41.0, -8.0, "NO2", "ug", 5.0 + n, "AIR QUALITY", f"f{n}.csv", n)
+        for n, hour in enumerate((0, 1, 1, 2))
+    ])
+
+
+def test_batch_is_kept_as_files_not_as_a_checkpoint(spark):
+    facts = wh.build_star(few_measurements(spark))[wh.FACTS]
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+    assert sorted(r.value for r in facts.collect()) == [5.0, 7.0, 8.0]
