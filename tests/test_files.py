@@ -156,3 +156,11 @@ def test_sensor_folders_to_serving_table(spark, scratch_dir):
     assert bad == {("air/x+y z.csv", 2), ("air/short.csv", None)}
     FL.load_sensor_folders(spark, root, out, traffic=FL.SensorFolder("traffic", "dd/MM/yyyy HH:mm"))
     assert spark.read.parquet(f"{out}/serving").count() == 10
+
+
+def test_exported_files_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(FL, "ROWS_PER_FILE", 30)
+    table = spark.range(100).coalesce(1)
+    FL.write_csv(table, f"{scratch_dir}/csv")
+    back = FL.read_csv(spark, table.schema, f"{scratch_dir}/csv")
+    assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(100))
