@@ -115,3 +115,23 @@ def test_window_counts_drop_records_behind_the_watermark(spark, scratch_dir):
         (w(30), w(40), 1, 7),        # offset 5 (00:29) dropped in batch 2
         (w(40), w(50), 1, 5),
     ]
+
+
+def stage_in_reverse_names(src):
+    """All batches at once, with names in the opposite order of arrival."""
+    for k, rows in enumerate(batches()):
+        stage(src, rows, 2 - k)
+        os.utime(os.path.join(src, f"batch-{2 - k:04d}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+    return src
+
+
+def micro_batches(checkpoint):
+    return len([name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()])
+
+
+def test_dedup_orders_many_small_files_within_one_micro_batch(spark, scratch_dir):
+    src = stage_in_reverse_names(f"{scratch_dir}/src")
+    rs.dedup_offsets(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    arrived = {r.record_offset: r.batch_no for r in rs.read_lake(spark, f"{scratch_dir}/out").collect()}
+    assert arrived == {0: 0, 1: 0, 2: 1, 3: 1, 6: 1, 4: 2, 5: 2, 7: 2}
+    assert micro_batches(f"{scratch_dir}/ck") == 1
