@@ -135,3 +135,11 @@ def test_dedup_orders_many_small_files_within_one_micro_batch(spark, scratch_dir
     arrived = {r.record_offset: r.batch_no for r in rs.read_lake(spark, f"{scratch_dir}/out").collect()}
     assert arrived == {0: 0, 1: 0, 2: 1, 3: 1, 6: 1, 4: 2, 5: 2, 7: 2}
     assert micro_batches(f"{scratch_dir}/ck") == 1
+
+
+def test_label_counts_take_many_small_files_in_one_micro_batch(spark, scratch_dir):
+    src = stage_in_reverse_names(f"{scratch_dir}/src")
+    rs.label_running_counts(spark, src, f"{scratch_dir}/t", f"{scratch_dir}/ck")
+    got = {r.label: r.records for r in rs.read_label_counts(spark, f"{scratch_dir}/t").collect()}
+    assert got == {"A": 2, None: 4, "a": 1, "İx": 1, "x": 1, "old": 1}
+    assert micro_batches(f"{scratch_dir}/ck") == 1
