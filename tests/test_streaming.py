@@ -143,3 +143,11 @@ def test_label_counts_take_many_small_files_in_one_micro_batch(spark, scratch_di
     got = {r.label: r.records for r in rs.read_label_counts(spark, f"{scratch_dir}/t").collect()}
     assert got == {"A": 2, None: 4, "a": 1, "İx": 1, "x": 1, "old": 1}
     assert micro_batches(f"{scratch_dir}/ck") == 1
+
+
+def test_window_counts_keep_a_watermark_per_file_within_one_micro_batch(spark, scratch_dir):
+    src = stage_in_reverse_names(f"{scratch_dir}/src")
+    rs.window_counts(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/state", f"{scratch_dir}/ck")
+    counts = rs.read_window_counts(spark, f"{scratch_dir}/out", f"{scratch_dir}/state").collect()
+    assert sorted((r.window_start.minute, r.records) for r in counts) == [(0, 2), (10, 3), (30, 1), (40, 1)]
+    assert micro_batches(f"{scratch_dir}/ck") == 1
