@@ -122,6 +122,14 @@ def test_geo_jobs_match_brute_force_sql(spark, odd_dir):
         assert not missing and not extra, job.__name__
 
 
+def test_correlation_of_a_constant_series_is_null(spark):
+    rows = [("a", "flat", float(h), 7.0) for h in range(24)] + [("a", "rising", float(h), 2.0 * h) for h in range(24)]
+    hours = spark.createDataFrame(rows, "air_sensor string, traffic_sensor string, no2_mean double, vehicles double")
+    got = {r.traffic_sensor: r.pearson_r for r in G.hourly_correlation(hours).collect()}
+    assert got["flat"] is None
+    assert abs(got["rising"] - 1) < 1e-12
+
+
 def test_radius_join_plan_has_no_nested_loop(spark, small_dir):
     plan = G.sensor_pairs_haversine(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
