@@ -1,6 +1,7 @@
 """Report jobs compared with their expected-result SQL on the small and odd tables."""
 
 import datetime
+import re
 
 import pytest
 
@@ -47,6 +48,13 @@ def test_deduplication_combines_map_side_before_the_shuffle(spark, small_dir):
     assert "partial_max" in plan[first_exchange:]
 
 
+def test_rows_of_one_sensor_are_neighbours_in_the_shuffle(spark, small_dir):
+    # Rows are sorted by the grouping keys before the exchange; with time first, no neighbours are alike.
+    plan = P.hourly_air_means(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"\w+(?=#)", re.search(r"SortAggregate\(key=\[([^\]]+)\], functions=\[partial_max", plan)[1])
+    assert keys[0] == "LOCAL" and keys.index("DTM_UTC") > keys.index("PARAMETRO")
+
+
 def test_exceedances_beyond_the_exact_decimals(spark):
     day = datetime.date(2024, 1, 5)
     rows = [("just above", 15.0000000001), ("on level", 15.0), ("huge", 1e30), ("below", 14.9999999999),
