@@ -233,3 +233,11 @@ def test_batch_is_kept_as_files_not_as_a_checkpoint(spark):
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
     assert sorted(r.value for r in facts.collect()) == [5.0, 7.0, 8.0]
+
+
+def test_times_are_joined_last(spark):
+    # That join may need a shuffle, which then carries ids instead of texts.
+    star = wh.build_star(sample(spark).where("DTM_UTC is not null"))
+    plan = star[wh.FACTS]._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 3 and "DTM_UTC" in joins[0]
