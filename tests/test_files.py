@@ -13,6 +13,7 @@ from airgrid.plans import files as FL
 from airgrid.plans import measurements as PM
 from airgrid.sources.csv_tree import parse_csv_lines, read_lines
 from airgrid.sources.tables import TRAFFIC_COUNT_COLUMNS
+from airgrid.streaming.readings import AIR_CSV_COLUMNS, ingest_readings
 from oracle import bag, compare, duck_connection
 
 
@@ -164,3 +165,26 @@ def test_exported_files_stay_small(spark, scratch_dir, monkeypatch):
     FL.write_csv(table, f"{scratch_dir}/csv")
     back = FL.read_csv(spark, table.schema, f"{scratch_dir}/csv")
     assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(100))
+
+
+def test_csv_files_are_read_once(spark, scratch_dir):
+    # Rows and rejects come from what one pass has stored, not from the files again.
+    for i in range(3):
+        write(f"{scratch_dir}/f{i}.csv", f"A,B\n{i},x\n")
+    rows, rejects = parse_csv_lines(read_lines(spark, scratch_dir), ["A", "B"])
+    assert not [f for f in rows.inputFiles() + rejects.inputFiles() if f.endswith(".csv")]
+    assert sorted((r.source_file, r.A) for r in rows.collect()) == [(f"f{i}.csv", str(i)) for i in range(3)]
+
+
+def test_small_sensor_files_share_a_micro_batch(spark, scratch_dir):
+    # Made-up readings, one to a file, and a file without its columns; more files land before a second run.
+    head, out = ",".join(AIR_CSV_COLUMNS), f"{scratch_dir}/out"
+    for first, last in ((0, 1_050), (1_050, 1_060)):
+        for i in range(first, last):
+            write(f"{scratch_dir}/land/air/f{i}.csv", f"{head}\n2024-01-06 23:00:00,S{i},38.72,-9.14,NO2,n,{i}\n")
+        write(f"{scratch_dir}/land/traffic/short{first}.csv", "DTM_UTC\n2024-01-06 23:00:00\n")
+        ingest_readings(spark, f"{scratch_dir}/land", f"{out}/good", f"{out}/bad", f"{out}/checkpoint")
+    good = spark.read.parquet(f"{out}/good")
+    assert sorted(r.VALOR for r in good.collect()) == list(range(1_060))
+    assert good.select("_batch_id").distinct().count() == 2
+    assert {r.source_file for r in spark.read.parquet(f"{out}/bad").collect()} == {"traffic/short0.csv", "traffic/short1050.csv"}
