@@ -1,11 +1,12 @@
 """Cleaning of the sensor feeds: hand-built rows with padding, tokens, offsets."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from airgrid.operators import measurements as m
-from airgrid.sources.tables import AIR_RAW_SCHEMA, TRAFFIC_RAW_SCHEMA
+from airgrid.sources.tables import AIR_RAW_SCHEMA, TRAFFIC_RAW_SCHEMA, read_table
 from oracle import compare, duck_connection
 
 FT = dt.datetime(2024, 1, 9, 0, 0)
@@ -70,6 +71,14 @@ def test_cleaning_plan_has_no_shuffle_and_no_python(spark, small_dir):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_cleaning_compiles_to_machine_code(spark, small_dir, capsys):
+    # The JVM only interprets methods above 8,000 bytes.  Most jobs filter on the time once more.
+    air = m.clean_air(read_table(spark, small_dir, "air_readings")).where("DTM_UTC is not null")
+    air.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_combined_matches_expected_sql(spark, small_dir, odd_dir):
     from airgrid.plans.measurements import measurements_frame
 
