@@ -11,6 +11,7 @@ from airgrid.operators import warehouse as wh
 from airgrid.operators.ids import assign_dense_ids
 from airgrid.operators.measurements import COMBINED_MEASUREMENTS_SQL, MEASUREMENT_SCHEMA
 from airgrid.plans import warehouse as jobs
+from airgrid.plans.measurements import measurements_frame
 from oracle import compare, duck_connection
 
 T6 = dt.datetime(2024, 1, 6)
@@ -241,3 +242,17 @@ def test_times_are_joined_last(spark):
     plan = star[wh.FACTS]._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert len(joins) == 3 and "DTM_UTC" in joins[0]
+
+
+def test_batch_is_read_in_splits_that_a_task_can_sort(spark, small_dir, monkeypatch):
+    sizes = []
+
+    def record(df, label):
+        sizes.append(session.bytes_setting(spark, "spark.sql.files.maxPartitionBytes"))
+        return df
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(wh, "materialise", record)
+    wh.build_star(measurements_frame(spark, small_dir))
+    assert sizes[0] == wh.BATCH_SPLIT_BYTES
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
