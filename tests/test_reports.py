@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from airgrid import session
 from airgrid.operators import quality as Q
 from airgrid.operators import reports as R
+from airgrid.operators.warehouse import BATCH_SPLIT_BYTES
 from airgrid.plans import reports as P
 from oracle import compare, duck_connection
 
@@ -55,6 +57,21 @@ def test_rows_of_one_sensor_are_neighbours_in_the_shuffle(spark, small_dir):
     assert keys[0] == "LOCAL" and keys.index("DTM_UTC") > keys.index("PARAMETRO")
 
 
+def test_gaps_are_found_in_tasks_that_grow_in_number_not_in_size(spark, small_dir, monkeypatch):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    inside = []
+    monkeypatch.setattr(P, "materialise", lambda df, label: inside.append([spark.conf.get(n) for n in names]) or df)
+    before = [spark.conf.get(n) for n in names]
+    P.sensor_gap_intervals(spark, small_dir)
+    assert int(inside[0][0]) == BATCH_SPLIT_BYTES
+    assert [spark.conf.get(n) for n in names] == before
+    # However small the split, a shuffle goes to as many tasks as read the tables.
+    feeds = P.measurements_frame(spark, small_dir)
+    with session.small_tasks(feeds, 4096):
+        assert int(spark.conf.get(names[1])) == feeds.rdd.getNumPartitions() > int(before[1])
+
+
 def test_exceedances_beyond_the_exact_decimals(spark):
     day = datetime.date(2024, 1, 5)
     rows = [("just above", 15.0000000001), ("on level", 15.0), ("huge", 1e30), ("below", 14.9999999999),
