sensor_exposure_ranking: read once, in tasks that sort in memory

Symptom: On 112 MB of Parquet (23 million readings) the query spilled to disk, and it took 6712 CPU seconds per GB on a smaller table.
Evidence: The first 6 reading tasks spilled 348 MB; that run was stopped after 235 s, so the rest of its spill is not known. The join of the ranks made the scan parse each time text again, in code too long for the JVM to compile.
Fix: The hours per station and month are written once, from splits of at most 4 MiB, and ranked from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1752 -> 848 s, shuffle 2.95 -> 3.65 GB, spill 0.80 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 116 -> 12 s, peak JVM execution memory of a task 1074 -> 235 MB; at 6 GB of input CPU 10815 -> 4672 s, shuffle 23.99 -> 24.98 GB, spill 5.13 -> 0.00 GB, read 1.32 -> 1.34 GB, longest task 174 -> 12 s, peak JVM execution memory of a task 906 -> 487 MB; with hot keys, at 1 GB of input CPU 1664 -> 982 s, shuffle 2.95 -> 3.65 GB, spill 0.80 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 110 -> 12 s, peak JVM execution memory of a task 1074 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.operators.reports import HOURLY_AIR_MEANS_SQL, hourly_means
+from airgrid.session import materialise
 
 # Upper bounds of the first five levels of the European air quality index, in µg/m³.
 INDEX_BOUNDS = {
@@ -59,14 +60,14 @@ def exposure_ranking(readings: DataFrame, levels: dict[str, float] = EXPOSURE_LE
 
     A rank depends only on how many stations have more such hours.  Those are
     counted per number of hours, of which a month has few, so no task ranks all
-    stations.
+    stations.  The hours per station are read twice, so they are written once.
     """
     hourly = hourly_means(readings.where(F.col("PARAMETRO").isin(*levels)))
     above = _by_parameter({name: exceeds(F.col("mean_value"), level) for name, level in levels.items()})
     group = ["PARAMETRO", "year", "month"]
-    stations = hourly.groupBy(
+    stations = materialise(hourly.groupBy(
         "PARAMETRO", F.year("hour_start").cast("int").alias("year"), F.month("hour_start").cast("int").alias("month"), "LOCAL"
-    ).agg(F.count("*").alias("hours"), F.count_if(above).alias("hours_above"))
+    ).agg(F.count("*").alias("hours"), F.count_if(above).alias("hours_above")), "station-exposure")
     more = Window.partitionBy(*group).orderBy(F.desc("hours_above")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = stations.groupBy(*group, "hours_above").agg(F.count("*").alias("stations"))
     ranks = ranks.withColumn("rank", (F.coalesce(F.sum("stations").over(more), F.lit(0)) + 1).cast("int")).drop("stations")

@@ -136,7 +136,8 @@ def hourly_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air stations by hours above the guideline level, per parameter and month."""
-    return air_index.exposure_ranking(air_readings(spark, data_dir))
+    with small_tasks(raw_feeds(spark, data_dir)[0], BATCH_SPLIT_BYTES):
+        return air_index.exposure_ranking(air_readings(spark, data_dir))
 
 
 def sensor_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from airgrid.operators import air_index
+from airgrid.operators.warehouse import BATCH_SPLIT_BYTES
 from airgrid.plans import cities, reports
 from oracle import compare, duck_connection
 
@@ -45,6 +46,20 @@ def test_equal_exposures_share_a_rank(spark):
     }
 
 
+def test_readings_are_ranked_in_one_pass_by_small_tasks(spark, small_dir, monkeypatch):
+    splits = []
+
+    def record(df, label):
+        splits.append(int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return materialise(df, label)
+
+    materialise = air_index.materialise
+    monkeypatch.setattr(air_index, "materialise", record)
+    plan = reports.sensor_exposure_ranking(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert splits == [BATCH_SPLIT_BYTES]
+    assert "air_readings" not in plan and "DTM_UTC" not in plan
+
+
 def test_an_hour_missing_from_one_series_keeps_the_others(spark):
     series = [spark.createDataFrame(rows, f"k int, {name} int") for name, rows in
               (("a", [(1, 10), (2, 20)]), ("b", [(2, 0)]), ("c", [(3, 30), (1, 31)]))]
